@@ -29,12 +29,14 @@ from partwise.schemas import (
     PEOPLE_RAW_SCHEMA,
     SALARY_STATS_KEYS,
     SALARY_STATS_SCHEMA,
+    STAFF_SCHEMA,
 )
 from partwise.session import fresh_database, scratch_path
 from partwise.sources import csv, landing
 from partwise.sources.landing import read_landing
 from partwise.sources.tables import create_table, describe_table as _describe, drop_partition as _drop
 from partwise.sources.tables import insert_by_name, partition_row_counts
+from partwise.streaming import jobs as streaming
 
 PEOPLE = "people_raw.parquet"
 STAFF = "staff_monthly.parquet"
@@ -422,3 +424,71 @@ def acceptance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = staff_plans.acceptance(spark, _staff_table(spark, data_dir, "hr_staff_summary"))
     return summarize(checks.filter(F.col("check") != "summary"))
 
+
+
+# --- streaming ----------------------------------------------------------------------------
+
+
+def _people_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming.landing_stream(spark, data_dir, PEOPLE_RAW_SCHEMA, glob=PEOPLE)
+
+
+def stream_clean_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean landing files as they arrive into an append-only clean folder."""
+    paths = streaming.StreamPaths.under(scratch_path(spark, "stream-clean"))
+    streaming.clean_stream(_people_stream(spark, data_dir), paths)
+    return streaming.read_clean(spark, paths)
+
+
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route streaming rows to clean and quarantine folders; return the quarantine."""
+    root = scratch_path(spark, "stream-quarantine")
+    clean = streaming.StreamPaths.under(posixpath.join(root, "clean"))
+    quarantine = posixpath.join(root, "quarantine")
+    streaming.quarantine_stream(_people_stream(spark, data_dir), clean, quarantine)
+    return streaming.read_routed(spark, quarantine).select(*PEOPLE_COLUMNS, "reason")
+
+
+def stream_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct landing row once."""
+    paths = streaming.StreamPaths.under(scratch_path(spark, "stream-distinct"))
+    streaming.distinct_stream(_people_stream(spark, data_dir), paths)
+    return streaming.read_clean(spark, paths).select(*PEOPLE_COLUMNS)
+
+
+def stream_salary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary statistics maintained as landing files arrive."""
+    paths = streaming.StreamPaths.under(scratch_path(spark, "stream-stats"))
+    streaming.salary_stats_stream(_people_stream(spark, data_dir), paths)
+    return streaming.read_salary_stats(spark, paths)
+
+
+def stream_daily_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows per UTC capture day."""
+    paths = streaming.StreamPaths.under(scratch_path(spark, "stream-days"))
+    streaming.daily_captures_stream(_people_stream(spark, data_dir), paths)
+    return streaming.read_daily_captures(spark, paths)
+
+
+def stream_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and capture-time range per landing file, as files arrive."""
+    paths = streaming.StreamPaths.under(scratch_path(spark, "stream-files"))
+    streaming.file_inventory_stream(_people_stream(spark, data_dir), paths)
+    return streaming.read_file_inventory(spark, paths)
+
+
+def stream_monthly_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly staff headcount as snapshot files arrive."""
+    paths = streaming.StreamPaths.under(scratch_path(spark, "stream-headcount"))
+    stream = streaming.landing_stream(spark, data_dir, STAFF_SCHEMA, glob=STAFF)
+    streaming.monthly_headcount_stream(stream, paths)
+    return streaming.read_monthly_headcount(spark, paths)
+
+
+def stream_latest_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest version per id, merged micro-batch by micro-batch."""
+    db = fresh_database(spark, "hr_stream_current")
+    table = f"{db}.people_current"
+    checkpoint = scratch_path(spark, "stream-latest")
+    streaming.latest_by_id_stream(spark, _people_stream(spark, data_dir), table, checkpoint)
+    return people_plans.read_people(spark, table)
