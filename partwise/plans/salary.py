@@ -145,6 +145,8 @@ def publish_stats_of(
         cluster_by=["country"],
         mode="overwrite",
         compression=compression,
+        # One row per (country, gender, tier): small whatever the input size.
+        tasks=spark.sparkContext.defaultParallelism,
     )
     return PublishReport(
         table=name,

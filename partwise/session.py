@@ -83,6 +83,11 @@ def local_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "static")
+        # Small local inputs: keep several write tasks instead of coalescing
+        # everything into one, and list a few hundred partition folders on
+        # the driver rather than with a distributed listing job.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
     )
     if warehouse_dir:
         builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)

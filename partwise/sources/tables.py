@@ -248,6 +248,7 @@ def publish(
     mode: str = "overwrite",
     compression: str = "snappy",
     rebalance: bool = False,
+    tasks: int | None = None,
 ) -> None:
     """Save a DataFrame as a managed Parquet table.
 
@@ -255,13 +256,21 @@ def publish(
     ``cluster_by`` hash-repartitions rows so that each write task holds all
     rows of the keys it holds; with ``rebalance`` the keys are only grouped
     and adaptive execution may split a hot key into several evenly sized
-    tasks instead.  ``mode`` is required to be stated by the caller.
+    tasks instead.  ``tasks`` fixes the number of write tasks for hash
+    clustering; use it for small, bounded results (aggregates), where
+    adaptive execution would otherwise merge everything into one task that
+    writes every partition folder in turn.
     """
     if mode not in {"overwrite", "append", "error", "errorifexists", "ignore"}:
         raise ValueError(f"unknown save mode: {mode}")
     out = df
     if cluster_by:
-        out = out.hint("rebalance", *cluster_by) if rebalance else out.repartition(*cluster_by)
+        if rebalance:
+            out = out.hint("rebalance", *cluster_by)
+        elif tasks:
+            out = out.repartition(tasks, *cluster_by)
+        else:
+            out = out.repartition(*cluster_by)
     writer = out.write.mode(mode).format("parquet").option("compression", _codec(compression))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
