@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partwise.operators.cleaning import clean_people
+from partwise.operators.limits import first_rows_ordered, take_rows
 from partwise.schemas import PEOPLE_RAW_SCHEMA
 from partwise.sources.tables import (
     MAX_DYNAMIC_PARTITIONS,
@@ -127,11 +128,12 @@ def bounded_extract(
 ) -> None:
     """Write at most ``limit`` rows' ``columns`` as a table clustered by ``cluster_by``.
 
-    Which rows are taken is not specified.  Clustering hash-repartitions the
+    Which rows are taken is not specified; an input with no more than
+    ``limit`` rows is copied whole.  Clustering hash-repartitions the
     extract so each write task holds all rows of its keys; no partition
     columns are declared.
     """
-    publish(df.limit(limit).select(*columns), table, cluster_by=cluster_by, mode=mode)
+    publish(take_rows(df.select(*columns), limit), table, cluster_by=cluster_by, mode=mode)
 
 
 def ordered_extract(
@@ -145,15 +147,17 @@ def ordered_extract(
 ) -> None:
     """Write the first ``limit`` rows in (id nulls last, captured_at, source_file) order.
 
-    The ordered limit is planned as a per-task top-k, so the input is never
-    globally sorted.
+    The input is never globally sorted: a cut on ``id`` narrows it to the
+    candidates first, and the ordered limit over them is a per-task top-k.
     """
     order = [
         F.col("id").asc_nulls_last(),
         F.col("captured_at").asc_nulls_last(),
         F.col("source_file").asc_nulls_last(),
     ]
-    publish(df.orderBy(*order).limit(limit).select(*columns), table, cluster_by=cluster_by, mode=mode)
+    needed = sorted({"id", "captured_at", "source_file", *columns}, key=df.columns.index)
+    first = first_rows_ordered(df.select(*needed), limit, order, lead="id")
+    publish(first.select(*columns), table, cluster_by=cluster_by, mode=mode)
 
 
 def distribution_report(df: DataFrame, key: str = "country") -> DataFrame:
