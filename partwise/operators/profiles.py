@@ -57,6 +57,19 @@ GROUP BY id, first_name, last_name, email, gender, ip_address, cc, country, birt
 HAVING count(*) > 1
 """
 
+STAFF_TENURE_SQL = """
+WITH months AS (
+    SELECT DISTINCT id, year * 12 + month - 1 AS m FROM staff_monthly
+    WHERE year IS NOT NULL AND month BETWEEN 1 AND 12
+)
+SELECT id,
+       CAST(min(m) // 12 AS INTEGER) AS first_year, CAST(min(m) % 12 + 1 AS INTEGER) AS first_month,
+       CAST(max(m) // 12 AS INTEGER) AS last_year, CAST(max(m) % 12 + 1 AS INTEGER) AS last_month,
+       count(*) AS months_on_staff,
+       max(m) - min(m) + 1 - count(*) AS gap_months
+FROM months GROUP BY id
+"""
+
 DISTINCT_STAFF_PER_MONTH_SQL = """
 SELECT year, month, count(*) AS row_count, count(DISTINCT id) AS distinct_ids
 FROM staff_monthly GROUP BY year, month
@@ -199,3 +212,26 @@ def missing_months(df: DataFrame, year: str = "year", month: str = "month") -> D
         F.floor(F.col("m") / 12).cast("int").alias("year"),
         (F.pmod(F.col("m"), F.lit(12)) + 1).cast("int").alias("month"),
     )
+
+
+def staff_tenure(df: DataFrame, id_col: str = "id", year: str = "year", month: str = "month") -> DataFrame:
+    """Per employee: first and last snapshot month, months on staff and missing months between.
+
+    Only valid months count (non-null year, month 1 to 12); a month
+    repeated in several rows counts once.  One grouped aggregate with exact
+    distinct months per id.
+    """
+    m = (F.col(year) * 12 + F.col(month) - 1).alias("_m")
+    valid = df.filter(F.col(year).isNotNull() & F.col(month).between(1, 12)).select(id_col, m)
+    agg = valid.groupBy(id_col).agg(
+        F.min("_m").alias("_first"), F.max("_m").alias("_last"), F.count_distinct("_m").alias("months_on_staff")
+    )
+    return agg.select(
+        id_col,
+        F.floor(F.col("_first") / 12).cast("int").alias("first_year"),
+        (F.pmod("_first", F.lit(12)) + 1).cast("int").alias("first_month"),
+        F.floor(F.col("_last") / 12).cast("int").alias("last_year"),
+        (F.pmod("_last", F.lit(12)) + 1).cast("int").alias("last_month"),
+        "months_on_staff",
+        (F.col("_last") - F.col("_first") + 1 - F.col("months_on_staff")).cast("bigint").alias("gap_months"),
+    )

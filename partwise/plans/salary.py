@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from partwise.functions.text import landing_date
 from partwise.operators.aggregates import salary_stats, top_k
 from partwise.operators.cleaning import clean_people
 from partwise.schemas import SALARY_STATS_COLUMNS, SALARY_STATS_KEYS
@@ -100,6 +101,24 @@ WHERE country IS DISTINCT FROM (SELECT nullif(country, '') FROM top)
 
 ROUND_TRIP_SQL = "SELECT 0 AS missing_rows, 0 AS extra_rows"
 
+# Statistics per landing month of the clean rows, for DuckDB.
+STATS_BY_LANDING_MONTH_SQL = """
+WITH clean AS (
+    SELECT date_trunc('month', try_strptime(regexp_extract(source_file, 'batch-([0-9]{8})', 1), '%Y%m%d'))::DATE AS landing_month,
+           round(CAST(CAST(salary AS VARCHAR) AS DECIMAL(38, 10)), 2) AS amount
+    FROM people_raw
+    WHERE country IS NOT NULL AND salary IS NOT NULL AND isfinite(salary)
+), grouped AS (
+    SELECT landing_month, count(*) AS employee_count, sum(CAST(amount * 100 AS HUGEINT)) AS cents,
+           max(amount) AS max_amount, min(amount) AS min_amount
+    FROM clean GROUP BY landing_month
+)
+SELECT landing_month, employee_count,
+       sign(cents) * ((abs(cents) * 2 + employee_count) // (2 * employee_count)) / 100.0 AS avg_salary,
+       CAST(max_amount AS DOUBLE) AS max_salary, CAST(min_amount AS DOUBLE) AS min_salary
+FROM grouped
+"""
+
 REPORT_COLUMNS = ["country", "gender", "employee_count", "avg_salary"]
 
 
@@ -185,6 +204,18 @@ def published_as_computed(spark: SparkSession, table: str) -> DataFrame:
     return read_published_stats(spark, table).withColumn("country", F.coalesce("country", F.lit("")))
 
 
+def stats_by_landing_month(raw: DataFrame) -> DataFrame:
+    """Salary statistics of clean rows per month of the landing date in ``source_file``.
+
+    Lets a team compare landing batches before publishing them; rows whose
+    file name holds no valid landing date form a null month.
+    """
+    clean = clean_people(raw).withColumn(
+        "landing_month", F.trunc(landing_date("source_file"), "month")
+    )
+    return salary_stats(clean, keys=["landing_month"]).drop("salary_tier")
+
+
 def top_salary_groups(stats: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` groups with the highest mean salary, ties broken by the keys."""
     return top_k(stats, "avg_salary", k, tie_breakers=SALARY_STATS_KEYS, columns=REPORT_COLUMNS)

@@ -215,6 +215,11 @@ def incremental_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary.read_published_stats(spark, report.table)
 
 
+def salary_stats_by_landing_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary statistics of clean rows per landing month."""
+    return salary.stats_by_landing_month(people(spark, data_dir))
+
+
 def band_by_tier_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows per tier of the pay tier table."""
     tiers = read_landing(spark, tiers_path(data_dir))
@@ -367,6 +372,11 @@ def distinct_staff_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.distinct_per_group(staff(spark, data_dir), ["year", "month"])
 
 
+def staff_tenure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last month, months on staff and gaps per employee."""
+    return profiles.staff_tenure(staff(spark, data_dir))
+
+
 def headcount_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months inside the staff range without rows."""
     return profiles.missing_months(staff(spark, data_dir))

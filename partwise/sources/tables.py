@@ -37,6 +37,13 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(name)}")
 
 
+def use_database(spark: SparkSession, name: str) -> str:
+    """Make ``name`` the database for unqualified table names; returns the previous one."""
+    previous = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(name)
+    return previous
+
+
 def list_databases(spark: SparkSession) -> DataFrame:
     """Databases of the current catalog, as column ``database_name``."""
     return spark.sql("SHOW DATABASES").withColumnRenamed("namespace", "database_name")

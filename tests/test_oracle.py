@@ -49,6 +49,8 @@ CASES = {
     "distribution_report": (runs.distribution_report, layout.DISTRIBUTION_SQL),
     "load_files_append": (runs.load_files_append, people.LOAD_TWICE_SQL),
     "reload_source_file": (runs.reload_source_file, people.RELOAD_SQL),
+    "salary_stats_by_landing_month": (runs.salary_stats_by_landing_month, salary.STATS_BY_LANDING_MONTH_SQL),
+    "staff_tenure_report": (runs.staff_tenure_report, profiles.STAFF_TENURE_SQL),
     "stream_clean_people": (runs.stream_clean_people, cleaning.CLEAN_PEOPLE_SQL),
     "stream_quarantine": (runs.stream_quarantine, cleaning.QUARANTINE_SQL),
     "stream_salary_stats": (runs.stream_salary_stats, salary.SALARY_STATS_SQL),
