@@ -257,9 +257,27 @@ def publish_round_trip(spark: SparkSession, computed: DataFrame, table: str) ->
         "country", F.when(F.col("country") != "", F.col("country"))
     )
     right = read_published_stats(spark, table)
-    missing = left.exceptAll(right).agg(F.count(F.lit(1)).alias("missing_rows"))
-    extra = right.exceptAll(left).agg(F.count(F.lit(1)).alias("extra_rows"))
-    return missing.crossJoin(extra)
+    return multiset_difference(left, right).select(
+        F.col("left_only").alias("missing_rows"), F.col("right_only").alias("extra_rows")
+    )
+
+
+def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows of ``left`` missing from ``right`` and vice versa, counted as multisets.
+
+    One grouped aggregation over both sides tagged by origin: each distinct
+    row's copies are counted per side (null equals null in grouping), and
+    the one-sided excess is summed.  Returns one row ``(left_only, right_only)``.
+    """
+    cols = left.columns
+    tagged = left.withColumn("_side", F.lit(1)).unionByName(right.select(*cols).withColumn("_side", F.lit(-1)))
+    per_row = tagged.groupBy(*cols).agg(
+        F.count_if(F.col("_side") == 1).alias("_l"), F.count_if(F.col("_side") == -1).alias("_r")
+    )
+    return per_row.agg(
+        F.coalesce(F.sum(F.greatest(F.col("_l") - F.col("_r"), F.lit(0))), F.lit(0)).cast("bigint").alias("left_only"),
+        F.coalesce(F.sum(F.greatest(F.col("_r") - F.col("_l"), F.lit(0))), F.lit(0)).cast("bigint").alias("right_only"),
+    )
 
 
 def incremental_refresh(

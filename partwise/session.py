@@ -88,6 +88,11 @@ def local_session(
         # the driver rather than with a distributed listing job.
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
+        # Streaming state (deduplication keys, aggregates) off the JVM heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if warehouse_dir:
         builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)

@@ -101,3 +101,12 @@ def test_csv_round_trip_keeps_text_nulls_and_empties(spark, scratch_dir):
     csv.export_csv(df, path)
     back = csv.read_csv(spark, path, "x string, y string")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_multiset_difference(spark):
+    from partwise.plans.salary import multiset_difference
+
+    left = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "k int, v string")
+    right = spark.createDataFrame([(1, "a"), (2, None), (2, None), (4, "d")], "k int, v string")
+    row = multiset_difference(left, right).first()
+    assert (row["left_only"], row["right_only"]) == (2, 2)
