@@ -13,6 +13,26 @@ from pyspark.sql import functions as F
 
 MAX_TIERS = 10_000
 
+# Clean rows per pay tier over the views ``people_raw`` and ``pay_tiers``, for DuckDB.
+COUNT_BY_TIER_SQL = """
+WITH clean AS (
+    SELECT round(CAST(CAST(salary AS VARCHAR) AS DECIMAL(38, 10)), 2) AS amount
+    FROM people_raw
+    WHERE country IS NOT NULL AND salary IS NOT NULL AND isfinite(salary)
+), matched AS (
+    SELECT t.tier, t.tier_order
+    FROM clean c LEFT JOIN pay_tiers t
+      ON (t.lower_bound IS NULL OR c.amount >= t.lower_bound)
+     AND (t.upper_bound IS NULL OR c.amount < t.upper_bound)
+), counted AS (
+    SELECT tier, tier_order, count(*) AS row_count FROM matched GROUP BY tier, tier_order
+)
+SELECT t.tier, t.tier_order, coalesce(c.row_count, 0) AS row_count
+FROM pay_tiers t LEFT JOIN counted c ON c.tier = t.tier
+UNION ALL
+SELECT tier, tier_order, row_count FROM counted WHERE tier IS NULL
+"""
+
 
 class TierTableTooLarge(ValueError):
     """The tier table is too big to be treated as a broadcast dimension."""

@@ -44,6 +44,19 @@ COUNTRY_EXTRACT_SQL = "SELECT email, gender, nullif(country, '') AS country FROM
 BOUNDED_EXTRACT_SQL = "SELECT country, email, gender FROM people_raw"
 ORDERED_EXTRACT_SQL = "SELECT id, country, email, gender FROM people_raw"
 
+# Cleaned records as published by country; country last, '' read back as null.
+PUBLISH_CLEAN_SQL = """
+SELECT id, first_name, last_name, email, upper(gender) AS gender, birthdate,
+       CAST(round(CAST(CAST(salary AS VARCHAR) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS salary,
+       title, source_file, captured_at,
+       CASE WHEN round(CAST(CAST(salary AS VARCHAR) AS DECIMAL(38, 10)), 2) < 50000 THEN 'Low'
+            WHEN round(CAST(CAST(salary AS VARCHAR) AS DECIMAL(38, 10)), 2) < 100000 THEN 'Mid'
+            ELSE 'High' END AS salary_tier,
+       nullif(country, '') AS country
+FROM people_raw
+WHERE country IS NOT NULL AND salary IS NOT NULL AND isfinite(salary)
+"""
+
 DISTRIBUTION_SQL = "SELECT country, count(*) AS row_count, 1 AS splits FROM people_raw GROUP BY country"
 
 EXTRACT_COLUMNS = ("country", "email", "gender")

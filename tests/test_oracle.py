@@ -10,7 +10,7 @@ import os
 import pytest
 
 from partwise import runs
-from partwise.operators import cleaning, profiles
+from partwise.operators import cleaning, profiles, tiers
 from partwise.plans import layout, people, salary, staff
 
 from .conftest import duck, duck_rows, rows_of
@@ -44,6 +44,8 @@ CASES = {
     "raw_to_partitioned": (runs.raw_to_partitioned, layout.RAW_TO_PARTITIONED_SQL),
     "relayout_reconciliation": (runs.relayout_reconciliation, layout.RELAYOUT_RECONCILIATION_SQL),
     "country_extract_partitioned": (runs.country_extract_partitioned, layout.COUNTRY_EXTRACT_SQL),
+    "publish_clean_people": (runs.publish_clean_people, layout.PUBLISH_CLEAN_SQL),
+    "band_by_tier_table": (runs.band_by_tier_table, tiers.COUNT_BY_TIER_SQL),
     "bounded_extract": (runs.bounded_extract, layout.BOUNDED_EXTRACT_SQL),
     "ordered_extract": (runs.ordered_extract, layout.ORDERED_EXTRACT_SQL),
     "distribution_report": (runs.distribution_report, layout.DISTRIBUTION_SQL),
