@@ -172,14 +172,36 @@ def late_rows_by_file(
     )
 
 
+def row_fingerprint(df: DataFrame):
+    """A 64-bit hash of every column, equal for rows that grouping treats as equal.
+
+    Floating-point columns are normalised first (every NaN to one NaN, -0.0
+    to 0.0), as Spark's grouping does.
+    """
+    parts = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(F.isnan(c), F.lit(float("nan")).cast(f.dataType)).when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+        # Tag nulls so that (null, x) and (x, null) hash differently.
+        parts.extend([c.isNull(), c])
+    return F.xxhash64(*parts)
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Distinct rows occurring more than once, with their number of copies.
 
-    Rows are equal when every column is equal; grouping treats null as equal
-    to null and NaN as equal to NaN.
+    Rows are equal when every column is equal; null equals null and NaN
+    equals NaN.  Two passes keep the shuffle small: the first counts row
+    fingerprints (8 bytes per row, combined within each task), the second
+    groups the full rows of repeated fingerprints only, so hash collisions
+    never merge different rows.
     """
+    hashed = df.withColumn("_fp", row_fingerprint(df))
+    repeated = hashed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_fp")
+    candidates = hashed.join(repeated, "_fp", "left_semi").drop("_fp")
     return (
-        df.groupBy(*df.columns)
+        candidates.groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
         .select("id", "source_file", "captured_at", "copies")

@@ -81,3 +81,20 @@ def test_tier_table_with_gaps_and_overlaps(spark):
     assert got == sorted([("A", 1, 2), ("B", 2, 2), ("C", 3, 3), ("D", 4, 0), (None, None, 2)], key=repr)
     with pytest.raises(TierTableTooLarge):
         count_by_tier_table(clean, tiers, max_tiers=3)
+
+
+def test_duplicate_rows_treat_nan_zero_and_null_as_grouping_does(spark):
+    # Made-up rows: NaN copies, 0.0 against -0.0, nulls in different places.
+    schema = "id long, source_file string, captured_at timestamp, salary double, note string"
+    rows = [
+        (1, "f", None, float("nan"), None),
+        (1, "f", None, float("nan"), None),
+        (2, "f", None, 0.0, "a"),
+        (2, "f", None, -0.0, "a"),
+        (3, "f", None, None, "b"),
+        (3, "f", None, 1.0, None),
+    ]
+    from partwise.operators.profiles import duplicate_rows
+
+    got = sorted((r["id"], r["copies"]) for r in duplicate_rows(spark.createDataFrame(rows, schema)).collect())
+    assert got == [(1, 2), (2, 2)]
