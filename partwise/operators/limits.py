@@ -19,6 +19,7 @@ skip row groups.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,29 @@ def take_rows(df: DataFrame, limit: int) -> DataFrame:
     return df.limit(limit)
 
 
+def take_rows_by_files(df: DataFrame, limit: int, *, slack: float = 1.2) -> DataFrame:
+    """At most ``limit`` rows of a plain Parquet scan (optionally projected), reading few files.
+
+    Above the limit, a prefix of the input files (sorted by name) is chosen
+    whose rows, counted from the Parquet footers, cover ``limit``; the
+    prefix grows geometrically from an estimate.  The limit then applies to
+    those files only, so at most about ``slack * limit`` rows move instead of
+    the whole input.  Exactly ``min(N, limit)`` rows are returned.  Only for
+    DataFrames that read Parquet files unchanged: no filters or joins.
+    """
+    total = df.count()
+    if total <= limit:
+        return df
+    files = sorted(df.inputFiles())
+    if not files:
+        return df.limit(limit)
+    reader = df.sparkSession.read.schema(df.schema)
+    k = max(1, min(len(files), math.ceil(len(files) * limit / total * slack)))
+    while k < len(files) and reader.parquet(*files[:k]).count() < limit:
+        k = min(len(files), k * 2)
+    return reader.parquet(*files[:k]).limit(limit)
+
+
 def _covering_cut(df: DataFrame, key: str, limit: int, total: int):
     """A value ``c`` of ``key`` with at least ``limit`` non-null rows where ``key <= c``."""
     q = min(1.0, limit / total + 2.0 / CUT_ACCURACY)

@@ -277,7 +277,7 @@ def relayout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def bounded_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most a million (country, email, gender) rows, clustered by country."""
     db = fresh_database(spark, "hr_extract")
-    layout.bounded_extract(people(spark, data_dir), f"{db}.contacts")
+    layout.bounded_extract(people(spark, data_dir), f"{db}.contacts", plain_scan=True)
     return spark.table(f"{db}.contacts")
 
 
