@@ -73,12 +73,15 @@ def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _positions(grams: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray]:
-    """The places of each n-gram's entry at a level, in a segment of so many bits."""
-    one = _mixed(grams + np.uint64(level * 0x632BE59BD9B4E019 & 0xFFFFFFFFFFFFFFFF))
-    step = _mixed(one) | np.uint64(1)
-    for probe in range(PROBES):
-        yield ((one + np.uint64(probe) * step) >> np.uint64(20)) % np.uint64(bits)
+def _probes(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the probes for each n-gram's entry at a level start, and how far apart they are."""
+    start = _mixed(grams + np.uint64(level * 0x632BE59BD9B4E019 & 0xFFFFFFFFFFFFFFFF))
+    return start, _mixed(start) | np.uint64(1)
+
+
+def _place(probe: np.ndarray, bits: int) -> np.ndarray:
+    """Scale the upper half of a 64-bit value to a place below ``bits``."""
+    return (probe >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)
 
 
 def _count(segment_bits: int):
@@ -146,8 +149,9 @@ def _build(segment_bytes: int):
             least += 1
         bits = np.zeros(segment_bytes * 8, dtype=np.uint8)
         for level in range(1, int(levels.max(initial=0)) + 1):
-            for places in _positions(grams[levels >= max(level, least)], level, len(bits)):
-                bits[places] = 1
+            start, step = _probes(grams[levels >= max(level, least)], level)
+            for k in range(PROBES):
+                bits[_place(start + np.uint64(k) * step, len(bits))] = 1
         return pa.table(
             {
                 "segment": pa.array(column("segment")[:1], pa.int32()),
@@ -174,26 +178,32 @@ class NgramFilter:
     def counts(self, grams: np.ndarray, segments: np.ndarray) -> np.ndarray:
         """About how often each n-gram occurs: the middle of the last level it has."""
         size = len(self.bits) * 8 >> self.segment_bits
-        level = np.zeros(len(grams), dtype=np.int64)
+        base, level = segments * np.uint64(size), np.zeros(len(grams), dtype=np.int64)
         left = np.arange(len(grams))
-        while len(left) and level.max(initial=0) < 60:
-            base, found = segments[left].astype(np.uint64) * np.uint64(size), np.ones(len(left), dtype=bool)
-            for places in _positions(grams[left], int(level[left[0]]) + 1, size):
-                at = base + places
-                found &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            left = left[found]
-            level[left] += 1
+        for asked in range(1, 60):
+            start, step = _probes(grams[left], asked)
+            for _ in range(PROBES):
+                at = base[left] + _place(start, size)
+                found = np.flatnonzero(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+                left, start, step = left[found], start[found] + step[found], step[found]
+            if not len(left):
+                break
+            level[left] = asked
         return np.where(level > 0, 1.4 * 2.0 ** (level - 1) - 0.4, 0.0)
 
-    def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
-        """log10 of each token's chance after the token before it."""
+    def log_probabilities(self, tokens: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """log10 of each token's chance after the token before it.
+
+        ``words`` are the distinct tokens, an end among them, and ``at`` says
+        which of them each token is.
+        """
         top = np.uint64(64 - self.segment_bits)
-        words, at = np.unique(np.concatenate([tokens, [END]]), return_inverse=True)
         known = self.counts(_mixed(words) >> np.uint64(16) << np.uint64(16), words >> top)
-        own = known[at[:-1]]
-        before = np.concatenate([[known[at[-1]]], own[:-1]])
+        own = known[at]
+        before = np.concatenate([known[words == END], own[:-1]])
         pairs = _pairs(tokens)
-        together = np.minimum(self.counts(pairs >> np.uint64(16) << np.uint64(16), pairs >> top), np.minimum(own, before))
+        together = self.counts(pairs >> np.uint64(16) << np.uint64(16), pairs >> top)
+        together = np.minimum(together, np.minimum(own, before))
         alone = (own + 1) / (self.tokens + self.distinct + 1)
         return np.log10((together + SMOOTHING * alone) / (before + SMOOTHING))
 
@@ -241,9 +251,12 @@ def _score(model):
             if not len(starts):
                 continue
             sizes = np.diff([*starts, len(tokens)])
-            at = np.minimum(np.searchsorted(lm.frequent, tokens), max(0, len(lm.frequent) - 1))
-            frequent = lm.frequent[at] == tokens if len(lm.frequent) else np.zeros(len(tokens), dtype=bool)
-            counts = np.where(frequent, lm.frequent_counts[at] if len(lm.frequent) else 0, 0)
+            words, at = np.unique(tokens, return_inverse=True)
+            exact = np.zeros(len(words), dtype=np.int64)
+            _, mine, theirs = np.intersect1d(words, lm.frequent, assume_unique=True, return_indices=True)
+            exact[mine] = lm.frequent_counts[theirs]
+            counts = exact[at]
+            frequent = counts > 0
             sums = lambda values: pa.array(np.add.reduceat(values, starts))
             rare = np.concatenate([[0], np.cumsum(np.add.reduceat((~frequent).astype(np.int64), starts))])
             yield pa.record_batch(
@@ -251,7 +264,7 @@ def _score(model):
                     pa.array(row + np.arange(len(starts))),
                     batch.column(0),
                     pa.array(sizes),
-                    sums(lm.log_probabilities(tokens)),
+                    sums(lm.log_probabilities(tokens, words, at)),
                     sums(np.log10(counts + 1.0)),
                     sums(frequent.astype(np.int64)),
                     pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens[~frequent].view(np.int64))),
