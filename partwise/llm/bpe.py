@@ -25,7 +25,9 @@ from partwise.llm.common import read_table
 #: How the rank files' tokenizers cut text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words and pieces whose tokens a worker remembers, about 200 bytes each.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
+#: Lengths of the prefixes whose tables a worker remembers, longest first.
+SHARED_PREFIXES = (12, 9, 6, 4)
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -97,6 +99,7 @@ class Vocabulary:
         self._halves: dict[int, tuple[int, int]] = {}
         self._pieces: dict[str, bytes] = {}
         self._chunks: dict[str, bytes] = {}
+        self._tables: dict[bytes, array] = {}
 
     def merged(self, data: bytes, leave: int = 1) -> list[bytes]:
         """BPE by its definition: merge the lowest-ranked pair, again and again.
@@ -143,8 +146,21 @@ class Vocabulary:
     def _piece(self, piece: str) -> bytes:
         data = piece.encode()
         whole = self.ranks.get(data)
-        found = [whole] if whole is not None else PrefixEncoding(self, data).tokens()
-        return _remember(self._pieces, piece, array("i", found).tobytes())
+        if whole is not None:
+            return _remember(self._pieces, piece, array("i", [whole]).tobytes())
+        encoding = PrefixEncoding(self)
+        for cut in SHARED_PREFIXES:  # many pieces begin alike: append to what is known
+            if data[:cut] in self._tables:
+                encoding.data, encoding.last = data[:cut], self._tables[data[:cut]].tolist()
+                break
+        known = len(encoding.data)
+        encoding.append(data[known:])
+        if len(self._tables) >= REMEMBERED:
+            self._tables.clear()
+        for cut in SHARED_PREFIXES:
+            if known < cut <= len(data):
+                self._tables[data[:cut]] = array("i", encoding.last[: cut + 1])
+        return _remember(self._pieces, piece, array("i", encoding.tokens()).tobytes())
 
     def _chunk(self, chunk: str) -> bytes | None:
         if chunk[:1] == " " and not chunk[1:2].strip():
@@ -196,28 +212,32 @@ class Tokenizer:
             self._content = spark.sparkContext.broadcast(file.read())
 
     def encode(self, text: Column) -> Column:
-        """Token ids of a text; a null or empty text has none."""
+        """A struct of the ``ids`` of a text and the ``bytes`` they decode to.
+
+        A null or empty text has no ids.  Ids are decoded where they are made,
+        so that long lists need not travel to a worker again.
+        """
         content = self._content
 
-        @F.arrow_udf("array<int>")
         def encoded(texts: pa.Array) -> pa.Array:
-            encode = _vocabulary(content.value).encode
-            ids = [encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+            vocabulary = _vocabulary(content.value)
+            ids = [vocabulary.encode(t.as_py() or "") for t in texts]
+            ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+            decoded = pa.array([vocabulary.decode(x.tolist()) for x in ids], pa.binary())
+            return pa.StructArray.from_arrays([lists, decoded], ["ids", "bytes"])
 
-        return encoded(text)
+        return F.arrow_udf(encoded, "struct<ids: array<int>, bytes: binary>")(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for; null gives no bytes."""
         content = self._content
 
-        @F.arrow_udf("binary")
         def decoded(lists: pa.Array) -> pa.Array:
             decode = _vocabulary(content.value).decode
-            return pa.array([decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in lists], pa.binary())
+            return pa.array([decode(x or []) for x in lists.to_pylist()], pa.binary())
 
-        return decoded(ids)
+        return F.arrow_udf(decoded, "binary")(ids)
 
 
 def encode_documents(docs: DataFrame, rank_file: str, *, text_col: str = "text") -> DataFrame:
@@ -226,9 +246,8 @@ def encode_documents(docs: DataFrame, rank_file: str, *, text_col: str = "text")
     All rows and other columns stay as they are; input columns with these two
     names are replaced.
     """
-    tokenizer = Tokenizer(docs.sparkSession, rank_file)
-    encoded = docs.withColumn("token_ids", tokenizer.encode(F.col(text_col)))
-    return encoded.withColumn("decoded", tokenizer.decode(F.col("token_ids")))
+    encoded = docs.withColumn("_encoded", Tokenizer(docs.sparkSession, rank_file).encode(F.col(text_col)))
+    return encoded.withColumns({"token_ids": F.col("_encoded.ids"), "decoded": F.col("_encoded.bytes")}).drop("_encoded")
 
 
 def default_rank_file() -> str:

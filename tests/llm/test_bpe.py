@@ -4,8 +4,9 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
-from partwise.llm.bpe import SPLIT_PATTERN, PrefixEncoding, Vocabulary, default_rank_file, encode_documents
+from partwise.llm.bpe import SPLIT_PATTERN, PrefixEncoding, Tokenizer, Vocabulary, default_rank_file, encode_documents
 
 from .conftest import ODD_TEXTS, table
 
@@ -43,7 +44,8 @@ def test_edits_and_appends_give_the_table_of_the_new_text(vocabulary):
 
 
 def test_documents_decode_to_their_texts(spark, public):
-    rows = encode_documents(table(spark, ODD_TEXTS), default_rank_file()).select("text", "token_ids", "decoded").collect()
-    for text, ids, decoded in rows:
+    encoded = encode_documents(table(spark, ODD_TEXTS), default_rank_file())
+    again = Tokenizer(spark, default_rank_file()).decode(F.col("token_ids"))
+    for text, ids, decoded, later in encoded.select("text", "token_ids", "decoded", again).collect():
         assert ids == public.encode_ordinary(text or "")
-        assert bytes(decoded) == (text or "").encode()
+        assert bytes(decoded) == bytes(later) == (text or "").encode()
