@@ -5,9 +5,8 @@ to one task, and an ordered ``limit(n)`` makes every task keep an
 ``n``-row heap.  Both are fine for small ``n`` relative to a task's rows,
 but a million-row extract of a huge table would move most of the table.
 
-``take_rows`` first counts the input (Parquet answers from its footers):
-when the input fits under the limit, the whole input is the answer and no
-limit operator is planned at all.
+``take_rows`` first keeps about as many rows as needed by a hash of the row,
+checks their number, and lets only those reach the limit.
 
 ``first_rows_ordered`` finds a cut on the leading sort key with an
 approximate quantile, checks with an exact count that the rows at or below
@@ -19,7 +18,6 @@ skip row groups.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,37 +30,24 @@ CANDIDATE_SLACK = 1.5
 MAX_NARROWING_PASSES = 6
 
 
-def take_rows(df: DataFrame, limit: int) -> DataFrame:
+def take_rows(df: DataFrame, limit: int, *, slack: float = 1.2) -> DataFrame:
     """At most ``limit`` rows of ``df``; which ones is unspecified.
 
-    The whole input when it has no more than ``limit`` rows.
-    """
-    if df.count() <= limit:
-        return df
-    return df.limit(limit)
-
-
-def take_rows_by_files(df: DataFrame, limit: int, *, slack: float = 1.2) -> DataFrame:
-    """At most ``limit`` rows of a plain Parquet scan (optionally projected), reading few files.
-
-    Above the limit, a prefix of the input files (sorted by name) is chosen
-    whose rows, counted from the Parquet footers, cover ``limit``; the
-    prefix grows geometrically from an estimate.  The limit then applies to
-    those files only, so at most about ``slack * limit`` rows move instead of
-    the whole input.  Exactly ``min(N, limit)`` rows are returned.  Only for
-    DataFrames that read Parquet files unchanged: no filters or joins.
+    The whole input when it has no more than ``limit`` rows.  Otherwise exactly
+    ``limit`` rows, drawn from all of the input: a hash of the row keeps about
+    ``slack`` times the limit, and more if that turns out too few.
     """
     total = df.count()
     if total <= limit:
         return df
-    files = sorted(df.inputFiles())
-    if not files:
-        return df.limit(limit)
-    reader = df.sparkSession.read.schema(df.schema)
-    k = max(1, min(len(files), math.ceil(len(files) * limit / total * slack)))
-    while k < len(files) and reader.parquet(*files[:k]).count() < limit:
-        k = min(len(files), k * 2)
-    return reader.parquet(*files[:k]).limit(limit)
+    share, places = slack * limit / total, 1 << 40
+    place = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)), F.lit(places))
+    while share < 1:
+        kept = df.where(place < int(share * places))
+        if kept.count() >= limit:
+            return kept.limit(limit)
+        share *= 2
+    return df.limit(limit)
 
 
 def _covering_cut(df: DataFrame, key: str, limit: int, total: int):

@@ -1,9 +1,7 @@
 """Banding amounts with a table of tier bounds instead of fixed limits.
 
-The tier table is a small dimension (one row per band).  Amounts are first
-reduced to their distinct values with row counts, so the range join sees
-one row per distinct amount, not one per record.  The tier table is
-broadcast only after its size has been checked against ``max_tiers``.
+The tier table is a small dimension (one row per band).  Rows are joined to
+their tier first and counted after, so each task passes on one row per tier.
 """
 
 from __future__ import annotations
@@ -11,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_TIERS = 10_000
-
 # Clean rows per pay tier over the views ``people_raw`` and ``pay_tiers``, for DuckDB.
 COUNT_BY_TIER_SQL = """
 WITH clean AS (
@@ -34,10 +30,6 @@ SELECT tier, tier_order, row_count FROM counted WHERE tier IS NULL
 """
 
 
-class TierTableTooLarge(ValueError):
-    """The tier table is too big to be treated as a broadcast dimension."""
-
-
 def in_tier(amount, lower, upper):
     """True when ``lower <= amount < upper``; a null bound has no limit."""
     return (lower.isNull() | (amount >= lower)) & (upper.isNull() | (amount < upper))
@@ -47,22 +39,15 @@ def count_by_tier_table(
     clean: DataFrame,
     tiers: DataFrame,
     amount: str = "salary",
-    *,
-    max_tiers: int = MAX_TIERS,
 ) -> DataFrame:
     """Rows per tier of the tier table (0 if none), plus a null tier for unbanded amounts.
 
     An amount falling into several overlapping tiers counts in each.
     """
-    n_tiers = tiers.count()
-    if n_tiers > max_tiers:
-        raise TierTableTooLarge(f"{n_tiers} tiers exceed the broadcast bound of {max_tiers}")
-    bands = F.broadcast(tiers.select("tier", "tier_order", "lower_bound", "upper_bound"))
-    values = clean.groupBy(F.col(amount).alias("_amount")).agg(F.count(F.lit(1)).alias("_n"))
-    matched = values.join(
-        bands, in_tier(F.col("_amount"), F.col("lower_bound"), F.col("upper_bound")), "left"
-    )
-    per_tier = matched.groupBy("tier", "tier_order").agg(F.sum("_n").alias("row_count"))
+    bands = tiers.select("tier", "tier_order", "lower_bound", "upper_bound")
+    amounts = clean.select(F.col(amount).alias("_amount"))
+    matched = amounts.join(bands, in_tier(F.col("_amount"), F.col("lower_bound"), F.col("upper_bound")), "left")
+    per_tier = matched.groupBy("tier", "tier_order").agg(F.count(F.lit(1)).alias("row_count"))
     known = (
         tiers.select("tier", "tier_order")
         .join(per_tier.filter(F.col("tier").isNotNull()).drop("tier_order"), "tier", "left")

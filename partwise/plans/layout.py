@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partwise.operators.cleaning import clean_people
-from partwise.operators.limits import first_rows_ordered, take_rows, take_rows_by_files
+from partwise.operators.limits import first_rows_ordered, take_rows
 from partwise.schemas import PEOPLE_RAW_SCHEMA
 from partwise.sources.tables import (
     MAX_DYNAMIC_PARTITIONS,
@@ -138,19 +138,16 @@ def bounded_extract(
     columns: Sequence[str] = EXTRACT_COLUMNS,
     cluster_by: Sequence[str] = ("country",),
     mode: str = "overwrite",
-    plain_scan: bool = False,
 ) -> None:
     """Write at most ``limit`` rows' ``columns`` as a table clustered by ``cluster_by``.
 
     Which rows are taken is not specified; an input with no more than
-    ``limit`` rows is copied whole.  When ``df`` is a plain Parquet scan,
-    ``plain_scan`` lets a larger input be cut by whole files first, so the
-    limit never funnels the whole table.  Clustering hash-repartitions the
-    extract so each write task holds all rows of its keys; no partition
-    columns are declared.
+    ``limit`` rows is copied whole.  Clustering hash-repartitions the extract
+    so each write task holds all rows of its keys; no partition columns are
+    declared.
     """
     projected = df.select(*columns)
-    extract = take_rows_by_files(projected, limit) if plain_scan else take_rows(projected, limit)
+    extract = take_rows(projected, limit)
     publish(extract, table, cluster_by=cluster_by, mode=mode)
 
 

@@ -115,13 +115,14 @@ def insert_by_name(
     table: str,
     *,
     overwrite: bool = False,
-    max_partitions: int | None = MAX_DYNAMIC_PARTITIONS,
+    max_partitions: int | None = None,
 ) -> None:
     """Append (or overwrite) ``df`` into an existing table, binding columns by name.
 
     For a partitioned table each row's key values choose its partition, and
     rows are rebalanced on the keys first, so a task writes few partitions
     while adaptive execution still splits a hot key over several tasks.
+    Raises when rows fall into more than ``max_partitions``, if that is given.
     """
     target = spark.table(table).schema
     keys = partition_columns(spark, table)
@@ -174,10 +175,10 @@ def drop_partition(
     """Drop one partition of a managed table, removing its files.
 
     Partition values are bound as parameters; a null value names the
-    default (null) partition.
+    default (null) partition, which also holds empty strings.
     """
     spec = ", ".join(f"{quote(k)} = :p{i}" for i, k in enumerate(partition))
-    args = {f"p{i}": v for i, v in enumerate(partition.values())}
+    args = {f"p{i}": None if v == "" else v for i, v in enumerate(partition.values())}
     clause = "DROP IF EXISTS" if if_exists else "DROP"
     spark.sql(f"ALTER TABLE {qualified(table)} {clause} PARTITION ({spec})", args=args)
 
@@ -185,13 +186,7 @@ def drop_partition(
 def _decode(c):
     # Partition directory names escape special characters as %XX; a literal
     # '+' is not escaped, so protect it before URL-decoding.
-    return F.call_function(
-        "reflect",
-        F.lit("java.net.URLDecoder"),
-        F.lit("decode"),
-        F.replace(c, F.lit("+"), F.lit("%2B")),
-        F.lit("UTF-8"),
-    )
+    return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
 
 
 def list_partitions(spark: SparkSession, table: str) -> DataFrame:

@@ -43,13 +43,22 @@ def landing_stream(
     *,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = 8 << 30,
 ) -> DataFrame:
-    """New Parquet files in ``folder`` as a stream, with a declared schema."""
+    """New Parquet files in ``folder`` as a stream, with a declared schema.
+
+    ``glob`` names files in the folder, or tables that are folders of files
+    themselves.  A micro-batch takes files of about ``max_bytes_per_trigger``.
+    """
     reader = spark.readStream.schema(schema)
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
+        # A stream takes a single file only as the match of a pattern.
+        pattern = glob if set(glob) & set("*?[{") else f"{glob[:-1]}[{glob[-1]}]"
+        folder = f"{folder.rstrip('/')}/{pattern}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
 
 

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
 from collections import Counter
 
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from partwise.operators.limits import first_rows_ordered, take_rows, take_rows_by_files
+from partwise.operators.limits import first_rows_ordered, take_rows
 
 from .conftest import rows_of
 
@@ -39,19 +37,12 @@ def test_take_rows_counts(spark):
     assert take_rows(df, 10).count() == 10
 
 
-def test_take_rows_by_files_reads_a_prefix_of_files(spark, data_root, scratch_dir):
-    table = pq.read_table(os.path.join(data_root, "odd", "people_raw.parquet"))
-    folder = os.path.join(scratch_dir, "files")
-    os.makedirs(folder)
-    for i in range(0, table.num_rows, 500):
-        pq.write_table(table.slice(i, 500), os.path.join(folder, f"part-{i:06d}.parquet"))
-    df = spark.read.parquet(folder).select("country", "email", "gender")
-    whole = rows_of(df)
-    for limit in (1, 499, 501, 4000, table.num_rows, table.num_rows + 5):
-        got = take_rows_by_files(df, limit)
-        rows = rows_of(got)
-        assert len(rows) == min(limit, table.num_rows)
-        # Every taken row comes from the input, copies counted.
-        assert not Counter(rows) - Counter(whole)
-        if limit < table.num_rows:
-            assert len(got.inputFiles()) < len(os.listdir(folder))
+def test_take_rows_keeps_partition_columns_and_odd_file_names(spark, scratch_dir):
+    rows = [(i, f"g {i % 3}") for i in range(3000)] + [(5, "g 0")] * 500
+    df = spark.createDataFrame(rows, "id long, part string")
+    df.repartition(7).write.partitionBy("part").parquet(f"{scratch_dir}/with space")
+    saved = spark.read.parquet(f"{scratch_dir}/with space")
+    for limit in (1, 40, 2900, 3499, 3500, 4000):
+        taken = rows_of(take_rows(saved, limit))
+        assert len(taken) == min(limit, 3500)
+        assert not Counter(taken) - Counter(rows)

@@ -11,6 +11,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from partwise import runs
 from partwise.operators.cleaning import clean_people, quarantine_people
 from partwise.operators.latest import newest_per_key
 from partwise.plans.salary import compute_salary_stats
@@ -110,3 +111,12 @@ def test_monthly_headcount_stream(spark, data_root, scratch_dir):
         jobs.monthly_headcount_stream(jobs.landing_stream(spark, landing, STAFF_SCHEMA, max_files_per_trigger=2), paths)
     raw = spark.read.schema(STAFF_SCHEMA).parquet(landing)
     assert rows_of(jobs.read_monthly_headcount(spark, paths)) == rows_of(monthly_headcount(raw))
+
+
+def test_registered_streams_read_tables_that_are_folders(spark, small_dir, scratch_dir):
+    people = spark.read.parquet(f"{small_dir}/people_raw.parquet")
+    staff = spark.read.parquet(f"{small_dir}/staff_monthly.parquet")
+    people.repartition(3).write.parquet(f"{scratch_dir}/people_raw.parquet")
+    staff.repartition(3).write.parquet(f"{scratch_dir}/staff_monthly.parquet")
+    for job in (runs.stream_file_inventory, runs.stream_monthly_headcount):
+        assert rows_of(job(spark, scratch_dir)) == rows_of(job(spark, small_dir)) != []

@@ -110,3 +110,14 @@ def test_multiset_difference(spark):
     right = spark.createDataFrame([(1, "a"), (2, None), (2, None), (4, "d")], "k int, v string")
     row = multiset_difference(left, right).first()
     assert (row["left_only"], row["right_only"]) == (2, 2)
+
+
+def test_an_insert_has_no_partition_cap_and_empty_keys_can_be_dropped(spark):
+    db = fresh_database(spark, "caps")
+    spark.sql(f"CREATE TABLE {db}.t (id INT, k STRING) USING parquet PARTITIONED BY (k)")
+    rows = spark.createDataFrame([(1, "a"), (2, ""), (3, None)], "id int, k string")
+    with pytest.raises(ValueError):
+        tables.insert_by_name(spark, rows, f"{db}.t", max_partitions=1)
+    tables.insert_by_name(spark, rows, f"{db}.t")
+    tables.drop_partition(spark, f"{db}.t", {"k": ""})
+    assert [r.id for r in spark.table(f"{db}.t").collect()] == [1]
