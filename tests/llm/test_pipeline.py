@@ -3,7 +3,6 @@ from __future__ import annotations
 import corpus_pipeline
 import pytest
 
-from .conftest import table
 
 
 @pytest.fixture
