@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -26,8 +27,8 @@ from partwise.llm.common import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words and pieces whose tokens a worker remembers, about 200 bytes each.
 REMEMBERED = 400_000
-#: Lengths of the prefixes whose tables a worker remembers, longest first.
-SHARED_PREFIXES = (12, 9, 6, 4)
+#: Lengths of the prefixes whose tables a worker remembers, longest first; more lengths cost memory and gain little.
+SHARED_PREFIXES = (6,)
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -70,12 +71,15 @@ class PrefixEncoding:
 
     def _fill(self, ends: Iterable[int]) -> None:
         """Find the last token of the prefixes that end at ``ends``, one after the other."""
-        data, last, longest = self.data, self.last, self.vocabulary.longest
-        rank, stays_apart = self.vocabulary.ranks.get, self.vocabulary.stays_apart
+        data, last, words = self.data, self.last, self.vocabulary
+        rank, lengths, apart, known = words.ranks.get, words.lengths.get, words.stays_apart, words.apart.get
         for end in ends:
-            for start in range(end - longest if end > longest else 0, end):
-                token = rank(data[start:end])
-                if token is not None and (start == 0 or stays_apart(last[start], token)):
+            for length in lengths(data[end - 3 if end > 3 else 0 : end], (2, 1)):
+                start = end - length
+                token = rank(data[start:end]) if start >= 0 else None
+                if token is None:
+                    continue
+                if start == 0 or known(last[start] << 32 | token) or apart(last[start], token):
                     last.append(token)
                     break
 
@@ -94,8 +98,13 @@ class Vocabulary:
         self.ranks = read_ranks(content)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
+        endings = defaultdict(set)
+        for token in self.ranks:
+            endings[token[-3:]].add(len(token))
+        #: Lengths, longest first, of the tokens that end in the same three bytes.
+        self.lengths = {end: tuple(sorted(found | {1, 2}, reverse=True)) for end, found in endings.items()}
         self.pieces_of = regex.compile(pattern).findall
-        self.stays_apart = lru_cache(maxsize=400_000)(self._stays_apart)
+        self.apart: dict[int, bool] = {}
         self._halves: dict[int, tuple[int, int]] = {}
         self._pieces: dict[str, bytes] = {}
         self._chunks: dict[str, bytes] = {}
@@ -122,6 +131,15 @@ class Vocabulary:
             self._halves[token] = self.ranks[left], self.ranks[right]
         return self._halves[token]
 
+    def stays_apart(self, left: int, right: int) -> bool:
+        """Whether two tokens can stand side by side, remembered by their pair."""
+        pair = left << 32 | right
+        if pair not in self.apart:
+            if len(self.apart) >= REMEMBERED:
+                self.apart.clear()
+            self.apart[pair] = self._stays_apart(left, right)
+        return self.apart[pair]
+
     def _stays_apart(self, left: int, right: int) -> bool:
         """Whether BPE of the two tokens' bytes gives these two tokens again.
 
