@@ -6,7 +6,7 @@ the shuffle), so a hot country or file costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -172,39 +172,36 @@ def late_rows_by_file(
     )
 
 
-def row_fingerprint(df: DataFrame):
-    """A 64-bit hash of every column, equal for rows that grouping treats as equal.
+def row_digest(df: DataFrame) -> Column:
+    """A 256-bit digest of every column, equal for rows that grouping treats as equal.
 
-    Floating-point columns are normalised first (every NaN to one NaN, -0.0
-    to 0.0), as Spark's grouping does.
+    Values are written as text led by its length, so that no two rows run
+    together alike; -0.0 becomes 0.0, and every NaN reads the same.
     """
     parts = []
     for f in df.schema.fields:
-        c = F.col(f.name)
+        c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = F.when(F.isnan(c), F.lit(float("nan")).cast(f.dataType)).when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
-        # Tag nulls so that (null, x) and (x, null) hash differently.
-        parts.extend([c.isNull(), c])
-    return F.xxhash64(*parts)
+            c = c + F.lit(0.0)
+        elif isinstance(f.dataType, T.TimestampType):
+            c = F.unix_micros(c)
+        text = c.cast("string")
+        parts.append(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.sha2(F.concat(*parts), 256)
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Distinct rows occurring more than once, with their number of copies.
 
     Rows are equal when every column is equal; null equals null and NaN
-    equals NaN.  Two passes keep the shuffle small: the first counts row
-    fingerprints (8 bytes per row, combined within each task), the second
-    groups the full rows of repeated fingerprints only, so hash collisions
-    never merge different rows.
+    equals NaN.  One pass groups digests of the rows, so long texts are not
+    shuffled and copies are combined within each task first.
     """
-    hashed = df.withColumn("_fp", row_fingerprint(df))
-    repeated = hashed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_fp")
-    candidates = hashed.join(repeated, "_fp", "left_semi").drop("_fp")
     return (
-        candidates.groupBy(*df.columns)
+        df.groupBy("id", "source_file", "captured_at", row_digest(df).alias("_digest"))
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
-        .select("id", "source_file", "captured_at", "copies")
+        .drop("_digest")
     )
 
 

@@ -17,16 +17,18 @@ from partwise.operators.checks import check, check_frame
 from partwise.operators.cleaning import clean_people, quarantine_people, valid_person
 from partwise.operators.latest import newest_per_key
 from partwise.schemas import PEOPLE_COLUMNS, PEOPLE_RAW_SCHEMA
-from partwise.session import checkpoint_root
 from partwise.sources.tables import (
     create_table,
     insert_by_name,
     partition_columns,
     publish,
     qualified,
+    quote,
 )
 
 ID_BUCKETS = 64
+# Table property that keeps the bucket count a current table was made with.
+BUCKETS_PROPERTY = "partwise.id_buckets"
 
 # Reference SQL for DuckDB over the view ``people_raw``.
 LOAD_TWICE_SQL = "SELECT * FROM people_raw UNION ALL SELECT * FROM people_raw"
@@ -46,6 +48,19 @@ def read_people(spark: SparkSession, table: str) -> DataFrame:
 # --- reloading one landing file ----------------------------------------------------------
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(table)}")
+    return described.filter(F.col("col_name") == "Location").first()["data_type"]
+
+
+def _point_partition(spark: SparkSession, table: str, key: str, value: object, folder: str) -> None:
+    """Make ``folder`` hold the rows of one partition, adding the partition if needed."""
+    name, spec = qualified(table), f"PARTITION ({quote(key)} = :value)"
+    exists = spark.sql(f"SHOW PARTITIONS {name} {spec}", args={"value": value}).limit(1).count()
+    change = f"{spec} SET LOCATION :folder" if exists else f"ADD {spec} LOCATION :folder"
+    spark.sql(f"ALTER TABLE {name} {change}", args={"value": value, "folder": folder})
+
+
 def create_file_table(spark: SparkSession, table: str) -> None:
     """A person table partitioned by ``source_file``: one partition per landing file."""
     fields = [f for f in PEOPLE_RAW_SCHEMA.fields if f.name != "source_file"]
@@ -63,26 +78,14 @@ def reload_file(spark: SparkSession, landing: DataFrame, table: str, source_file
     """
     if partition_columns(spark, table) != ["source_file"]:
         raise ValueError("the table must be partitioned by source_file alone")
-    desc = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(table)}").filter(F.col("col_name") == "Location")
-    root = desc.first()["data_type"]
-    folder = posixpath.join(root, f"_reload-{uuid.uuid4().hex}")
+    folder = posixpath.join(_location(spark, table), f"_reload-{uuid.uuid4().hex}")
     rows = landing.filter(F.col("source_file") == F.lit(source_file))
     data_cols = [c for c in spark.table(table).columns if c != "source_file"]
     target_schema = spark.table(table).schema
     rows.select(*[F.col(c).cast(target_schema[c].dataType) for c in data_cols]).write.mode("errorifexists").option(
         "compression", "snappy"
     ).parquet(folder)
-    exists = spark.sql(f"SHOW PARTITIONS {qualified(table)} PARTITION (source_file = :f)", args={"f": source_file})
-    if exists.limit(1).count():
-        spark.sql(
-            f"ALTER TABLE {qualified(table)} PARTITION (source_file = :f) SET LOCATION :loc",
-            args={"f": source_file, "loc": folder},
-        )
-    else:
-        spark.sql(
-            f"ALTER TABLE {qualified(table)} ADD PARTITION (source_file = :f) LOCATION :loc",
-            args={"f": source_file, "loc": folder},
-        )
+    _point_partition(spark, table, "source_file", source_file, folder)
     spark.catalog.refreshTable(table)
 
 
@@ -93,39 +96,42 @@ def create_current_table(spark: SparkSession, table: str, buckets: int = ID_BUCK
     """The current-version table: person columns plus an ``id_bucket`` partition key."""
     schema = T.StructType(PEOPLE_RAW_SCHEMA.fields + [T.StructField("id_bucket", T.IntegerType())])
     create_table(spark, table, schema, partition_by=["id_bucket"])
+    if _bucket_count(spark, table) is None:
+        spark.sql(f"ALTER TABLE {qualified(table)} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{int(buckets)}')")
+
+
+def _bucket_count(spark: SparkSession, table: str) -> int | None:
+    found = spark.sql(f"SHOW TBLPROPERTIES {qualified(table)}").filter(F.col("key") == BUCKETS_PROPERTY).first()
+    return int(found["value"]) if found else None
 
 
 def id_bucket(buckets: int = ID_BUCKETS):
     return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
 
 
-def merge_newest(
-    spark: SparkSession,
-    updates: DataFrame,
-    table: str,
-    *,
-    buckets: int = ID_BUCKETS,
-) -> None:
+def merge_newest(spark: SparkSession, updates: DataFrame, table: str) -> None:
     """Merge person records into the current table, keeping the newest version per id.
 
-    Only the id buckets the updates touch are read (dynamic partition
-    pruning) and rewritten (dynamic partition overwrite).  Unseen ids are
-    inserted; a row is replaced only by a newer version, so merging the same
-    records again, or batches in any order, gives the same table.  The
-    merged buckets are checkpointed to the shared checkpoint folder before
-    they overwrite the partitions they were read from.
+    Only the id buckets the updates touch are read and written.  Unseen ids
+    are inserted; a row is replaced only by a newer version, so merging the
+    same records again, or batches in any order, gives the same table.
+
+    Merged buckets go to a new folder, and then each partition is pointed at
+    its new files.  A merge that stops at any point has lost nothing, and
+    running it again completes it.  Replaced files are left in place.
     """
-    checkpoint_root(spark)
+    buckets = _bucket_count(spark, table) or ID_BUCKETS
     incoming = updates.filter(F.col("id").isNotNull()).select(*PEOPLE_COLUMNS).withColumn("id_bucket", id_bucket(buckets))
-    touched = incoming.select("id_bucket").distinct()
-    current = spark.table(table).join(touched, "id_bucket", "left_semi")
-    merged = newest_per_key(current.unionByName(incoming), "id").checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        insert_by_name(spark, merged, table, overwrite=True, max_partitions=None)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    touched = [row["id_bucket"] for row in incoming.select("id_bucket").distinct().collect()]
+    if not touched:
+        return
+    current = spark.table(table).filter(F.col("id_bucket").isin(touched))
+    folder = posixpath.join(_location(spark, table), f"_merge-{uuid.uuid4().hex}")
+    merged = newest_per_key(current.unionByName(incoming), "id")
+    merged.hint("rebalance", "id_bucket").write.partitionBy("id_bucket").parquet(folder)
+    for bucket in touched:
+        _point_partition(spark, table, "id_bucket", bucket, posixpath.join(folder, f"id_bucket={bucket}"))
+    spark.catalog.refreshTable(table)
 
 
 # --- validation and quarantine ---------------------------------------------------------------
@@ -141,8 +147,8 @@ class RoutingReport:
 def route_people(spark: SparkSession, raw: DataFrame, clean_table: str, quarantine_table: str) -> RoutingReport:
     """Write cleaned valid rows to one table and failing rows, with a reason, to another.
 
-    Each write filters the same source; the counts are observed during the
-    writes.
+    Each write filters the same source.  The outputs are counted while they
+    are written and the input by itself, so that a lost row would show.
     """
     clean_seen = Observation("clean")
     bad_seen = Observation("quarantined")
@@ -158,7 +164,7 @@ def route_people(spark: SparkSession, raw: DataFrame, clean_table: str, quaranti
     )
     clean_n = int(clean_seen.get["n"])
     bad_n = int(bad_seen.get["n"])
-    return RoutingReport(clean_n + bad_n, clean_n, bad_n)
+    return RoutingReport(raw.count(), clean_n, bad_n)
 
 
 # --- laws of the salary statistics ----------------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +19,18 @@ from partwise.operators.checks import check, check_frame
 from partwise.schemas import STAFF_COLUMNS, STAFF_SCHEMA
 from partwise.sources.tables import (
     MAX_DYNAMIC_PARTITIONS,
+    create_database,
     create_table,
     drop_partition,
     insert_by_name,
     insert_partition,
+    list_databases,
     list_partitions,
     partition_columns,
+    publish,
     read_partition,
     scanned_partitions,
+    use_database,
 )
 
 STAFF_KEYS = ("year", "month")
@@ -70,6 +75,23 @@ def load_staff(
     insert_by_name(spark, snapshots, table, max_partitions=max_partitions)
 
 
+def load_into_database(spark: SparkSession, snapshots: DataFrame, database: str = "staff_dw") -> DataFrame:
+    """Write the snapshots as table ``employees`` of a database, made if missing, and list all databases.
+
+    The database is selected meanwhile, so the table needs no qualified name;
+    the previous one is selected again afterwards, even after a failure.
+    """
+    create_database(spark, database)
+    previous = use_database(spark, database)
+    try:
+        publish(snapshots, "employees")
+        if spark.table("employees").count() != snapshots.count():
+            raise RuntimeError(f"table employees of {database} does not hold all snapshots")
+        return list_databases(spark).select("database_name", (F.col("database_name") == database).alias("is_current"))
+    finally:
+        use_database(spark, previous)
+
+
 def read_staff(spark: SparkSession, table: str) -> DataFrame:
     """The staff table in its column order (keys last)."""
     return spark.table(table).select(*STAFF_COLUMNS)
@@ -165,39 +187,43 @@ def acceptance(
     Structure and counts are measured first, in one aggregation pass.  Then
     the sentinel round trip runs (refused if its partition holds data) and
     the sentinel partition is dropped afterwards, even after a failure.
-    ``summary`` counts the other nine checks that passed.
+    A missing or unpartitioned table, or a failing insert, fails checks with
+    0 observed; nothing is raised.  ``summary`` counts the other nine checks that passed.
     """
     rows: list[tuple] = []
     try:
         table_type = spark.catalog.getTable(table).tableType
-    except Exception:
+    except PySparkException:
         table_type = None
     rows.append(check("is_table", int(table_type in ("MANAGED", "EXTERNAL")), 1))
     keys = partition_columns(spark, table) if table_type else []
     rows.append(check("partition_keys", sum(k in keys for k in STAFF_KEYS), 2))
     listed = list_partitions(spark, table).count() if keys else 0
     rows.append(check("partition_count", listed, min_partitions))
-    stats = (
-        spark.table(table)
-        .agg(
+    stats = {"rows": 0, "years": 0, "year_months": 0}
+    if table_type:
+        found = spark.table(table)
+        dated = set(STAFF_KEYS) <= set(found.columns)
+        year, month = (F.col(k) if dated else F.lit(None) for k in STAFF_KEYS)
+        stats = found.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("year").alias("years"),
-            F.count_distinct(F.when(F.col("year").isNotNull(), F.struct("year", "month"))).alias("year_months"),
-        )
-        .first()
-    )
+            F.count_distinct(year).alias("years"),
+            F.count_distinct(F.when(year.isNotNull(), F.struct(year, month))).alias("year_months"),
+        ).first()
     rows.append(check("row_count", stats["rows"], min_rows))
     rows.append(check("year_count", stats["years"], min_years))
     rows.append(check("year_month_count", stats["year_months"], min_year_months))
 
     sentinel_rows = sentinel_listed = pruned = 0
-    if _partition_rows(spark, table, partition) == 0:
+    if sorted(keys) == sorted(partition) and _partition_rows(spark, table, partition) == 0:
         first_key, first_value = next(iter(partition.items()))
         try:
             insert_partition(spark, table, partition, [row])
             sentinel_rows = _partition_rows(spark, table, partition)
             sentinel_listed = _listed_with(spark, table, first_key, first_value)
             pruned = scanned_partitions(read_partition(spark, table, partition))
+        except PySparkException:
+            pass  # what could not be observed stays 0 and fails its check
         finally:
             drop_partition(spark, table, partition, if_exists=True)
     rows.append(check("sentinel_rows", sentinel_rows, 1))

@@ -23,7 +23,7 @@ from partwise.operators.aggregates import count_by, first_rows, row_count
 from partwise.operators.checks import summarize
 from partwise.operators.cleaning import clean_people as _clean
 from partwise.operators.tiers import count_by_tier_table
-from partwise.plans import layout, people as people_plans, salary, staff as staff_plans
+from partwise.plans import layout, movements, people as people_plans, salary, staff as staff_plans, versions
 from partwise.schemas import (
     PEOPLE_COLUMNS,
     PEOPLE_RAW_SCHEMA,
@@ -35,7 +35,7 @@ from partwise.session import fresh_database, scratch_path
 from partwise.sources import csv, landing
 from partwise.sources.landing import read_landing
 from partwise.sources.tables import create_table, describe_table as _describe, drop_partition as _drop
-from partwise.sources.tables import insert_by_name, partition_row_counts
+from partwise.sources.tables import insert_by_name, partition_row_counts, publish
 from partwise.streaming import jobs as streaming
 
 PEOPLE = "people_raw.parquet"
@@ -114,6 +114,11 @@ def source_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.source_check(spark, people_path(data_dir))
 
 
+def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing files themselves: path, size and time of change."""
+    return landing.file_listing(spark, people_path(data_dir))
+
+
 def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per landing file captured more than a day before it landed."""
     return profiles.late_rows_by_file(people(spark, data_dir))
@@ -191,9 +196,9 @@ def publish_round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_invariants_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Laws the salary statistics must obey, as check rows."""
-    raw = people(spark, data_dir)
-    return people_plans.stats_invariants(spark, raw, salary.compute_salary_stats(raw))
+    """Laws the published salary statistics must obey, as check rows."""
+    published = salary.read_published_stats(spark, _published(spark, data_dir, "hr_laws"))
+    return people_plans.stats_invariants(spark, people(spark, data_dir), published)
 
 
 def stats_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,6 +321,23 @@ def people_latest_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return people_plans.read_people(spark, table)
 
 
+def people_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's periods of equal country, gender, salary and title, published as a table."""
+    table = f"{fresh_database(spark, 'hr_history')}.people_history"
+    publish(versions.people_history(people(spark, data_dir)), table)
+    return spark.table(table)
+
+
+def pay_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median pay of women and men per country."""
+    return versions.pay_gap(people(spark, data_dir))
+
+
+def linked_person_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One person id for ids that share emails or card numbers."""
+    return versions.linked_person_ids(people(spark, data_dir))
+
+
 # --- profiles ---------------------------------------------------------------------------
 
 
@@ -394,6 +416,21 @@ def headcount_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.read_csv(spark, path, "year int, month int, cnt bigint")
 
 
+def staff_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees on staff, new, returned and departed per month."""
+    return movements.staff_turnover(staff(spark, data_dir))
+
+
+def staff_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new employees are still on staff in every later month."""
+    return movements.staff_retention(staff(spark, data_dir))
+
+
+def list_databases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Databases of the catalog after loading the staff snapshots into one of their own."""
+    return staff_plans.load_into_database(spark, staff(spark, data_dir))
+
+
 def staff_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff snapshots loaded into a year/month partitioned table."""
     return staff_plans.read_staff(spark, _staff_table(spark, data_dir, "hr_staff"))
@@ -487,6 +524,13 @@ def stream_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming.read_file_inventory(spark, paths)
 
 
+def stream_country_row_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows per country and their share, as landing files arrive."""
+    paths = streaming.StreamPaths.under(scratch_path(spark, "stream-shares"))
+    streaming.country_counts_stream(_people_stream(spark, data_dir), paths)
+    return streaming.read_country_shares(spark, paths)
+
+
 def stream_monthly_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly staff headcount as snapshot files arrive."""
     paths = streaming.StreamPaths.under(scratch_path(spark, "stream-headcount"))

@@ -7,6 +7,9 @@ the content column pruned, so nothing is read but directory metadata.
 
 from __future__ import annotations
 
+import posixpath
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +112,17 @@ def list_data_files(spark: SparkSession, path: str, glob: str | None = None) ->
     return reader.load(path).select("path", "length", "modificationTime")
 
 
+def file_listing(spark: SparkSession, path: str) -> DataFrame:
+    """Data files of one landing table: path from its parent folder on, size and time of change."""
+    folder = posixpath.dirname(re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path.rstrip("/"))).rstrip("/") + "/"
+    start = F.instr("path", folder) + F.lit(len(folder))
+    return list_data_files(spark, path).select(
+        F.substr("path", start).alias("path"),
+        F.col("length").alias("size_bytes"),
+        F.date_trunc("second", "modificationTime").alias("modified_at"),
+    )
+
+
 def count_data_files(spark: SparkSession, path: str, glob: str | None = None) -> int:
     """Number of data files at ``path``; 0 when the location is missing or empty."""
     try:

@@ -12,13 +12,14 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from partwise.functions.amounts import mean_half_up, sum_cents
 from partwise.operators.cleaning import clean_people, invalid_reason, quarantine_people
+from partwise.operators.profiles import row_digest
 from partwise.plans.people import create_current_table, merge_newest
 from partwise.schemas import PEOPLE_RAW_SCHEMA, SALARY_STATS_KEYS, STAFF_SCHEMA
 from partwise.streaming.sinks import read_appended, read_current, versioned_writer, write_batch
@@ -110,11 +111,12 @@ def read_clean(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def distinct_stream(stream: DataFrame, paths: StreamPaths) -> None:
     """Append each distinct row once, however far apart its copies arrive.
 
-    The deduplication state keeps every distinct row seen, in the state
-    store of the checkpoint, so copies in later batches or after a restart
-    are recognised.
+    The state store of the checkpoint keeps a digest of 32 bytes for every
+    distinct row seen, so copies in later batches or after a restart are
+    recognised.
     """
-    _append_files(stream.dropDuplicates(), paths, "distinct_rows")
+    marked = stream.withColumn("_digest", F.unhex(row_digest(stream)))
+    _append_files(marked.dropDuplicates(["_digest"]).drop("_digest"), paths, "distinct_rows")
 
 
 def quarantine_stream(stream: DataFrame, clean: StreamPaths, quarantine_root: str) -> None:
@@ -217,6 +219,18 @@ def read_file_inventory(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_current(spark, paths.output, ["source_file"])
 
 
+def country_counts_stream(stream: DataFrame, paths: StreamPaths) -> None:
+    """Clean rows per country, updated after each batch."""
+    agg = clean_people(stream).groupBy("country").agg(F.count(F.lit(1)).alias("row_count"))
+    _update_batches(agg, paths, "country_counts")
+
+
+def read_country_shares(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Every country's rows and share of all clean rows so far."""
+    total = F.sum("row_count").over(Window.partitionBy())
+    return read_current(spark, paths.output, ["country"]).withColumn("share", F.col("row_count") / total)
+
+
 # --- upsert ---------------------------------------------------------------------------------
 
 
