@@ -1,9 +1,7 @@
 """Approximate statistics with stated error bounds, and sampled estimates.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose state
-is a fixed-size register array per group, so a hot group costs no more
-memory than a small one.  Groups whose estimate is small are recounted
-exactly, over their own rows only, so small counts are exact.
+Distinct counts use theta sketches, whose size is bounded per group, so a hot
+group costs no more memory than a middling one.
 
 Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``);
 the result is always a value of the data, and its rank error is at most
@@ -19,54 +17,25 @@ from pyspark.sql import functions as F
 
 from partwise.functions.amounts import mean_half_up, sum_cents
 
-# Relative standard deviation of the sketch; well inside a 5% error budget.
-DISTINCT_RSD = 0.01
-# Estimates below this are replaced by an exact count of the group's ids.
-EXACT_BELOW = 64
+# Size of the distinct-count sketches: 2^14 hashes, a relative error of about 0.8%.
+SKETCH_LOG_ENTRIES = 14
 # Rank accuracy of the quantile summaries (rank error <= n / accuracy).
 QUANTILE_ACCURACY = 1000
 
 
-def approx_distinct_by(
-    df: DataFrame,
-    keys: Sequence[str],
-    id_col: str = "id",
-    *,
-    rsd: float = DISTINCT_RSD,
-    exact_below: int = EXACT_BELOW,
-) -> DataFrame:
-    """Exact row count and estimated distinct non-null ids per group.
+def approx_distinct_by(df: DataFrame, keys: Sequence[str], id_col: str = "id", *, log_entries: int = SKETCH_LOG_ENTRIES) -> DataFrame:
+    """Exact row count and estimated distinct non-null ids per group, in one pass.
 
-    Only the rows of groups whose estimate is under ``exact_below`` are
-    recounted exactly; those groups are small by construction, so the
-    recount shuffles few rows.
+    A sketch holds up to ``2 ** log_entries`` hashes; a group with fewer
+    distinct ids than that is counted exactly.
     """
-    est = df.groupBy(*keys).agg(
+    sketch = F.theta_sketch_agg(id_col, log_entries)
+    return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct(id_col, rsd).alias("_approx"),
-    )
-    small_keys = est.filter(F.col("_approx") < exact_below).select(*keys)
-    small_rows = _semi_join_null_safe(df, small_keys, keys)
-    exact = small_rows.groupBy(*keys).agg(F.count_distinct(id_col).alias("_exact"))
-    return _join_null_safe(est, exact, keys).select(
-        *keys,
-        "row_count",
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("approx_distinct_ids"),
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("approx_distinct_ids"),
     )
 
 
-def _semi_join_null_safe(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = [df[k].eqNullSafe(keys_df[k]) for k in keys]
-    return df.join(keys_df, cond, "left_semi")
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    joined = left.join(renamed, cond, "left")
-    return joined.drop(*[f"_r_{k}" for k in keys])
-
-
 def approx_quantiles(
     df: DataFrame,
     keys: Sequence[str],

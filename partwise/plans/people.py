@@ -20,6 +20,7 @@ from partwise.schemas import PEOPLE_COLUMNS, PEOPLE_RAW_SCHEMA
 from partwise.sources.tables import (
     create_table,
     insert_by_name,
+    list_partitions,
     partition_columns,
     publish,
     qualified,
@@ -53,12 +54,16 @@ def _location(spark: SparkSession, table: str) -> str:
     return described.filter(F.col("col_name") == "Location").first()["data_type"]
 
 
-def _point_partition(spark: SparkSession, table: str, key: str, value: object, folder: str) -> None:
-    """Make ``folder`` hold the rows of one partition, adding the partition if needed."""
-    name, spec = qualified(table), f"PARTITION ({quote(key)} = :value)"
-    exists = spark.sql(f"SHOW PARTITIONS {name} {spec}", args={"value": value}).limit(1).count()
+def _listed(spark: SparkSession, table: str, key: str, values: list) -> set:
+    """Which of the values have a partition already."""
+    return {row[key] for row in list_partitions(spark, table).filter(F.col(key).isin(values)).collect()}
+
+
+def _point_partition(spark: SparkSession, table: str, key: str, value: object, folder: str, exists: bool) -> None:
+    """Make ``folder`` hold the rows of one partition, adding the partition unless it exists."""
+    spec = f"PARTITION ({quote(key)} = :value)"
     change = f"{spec} SET LOCATION :folder" if exists else f"ADD {spec} LOCATION :folder"
-    spark.sql(f"ALTER TABLE {name} {change}", args={"value": value, "folder": folder})
+    spark.sql(f"ALTER TABLE {qualified(table)} {change}", args={"value": value, "folder": folder})
 
 
 def create_file_table(spark: SparkSession, table: str) -> None:
@@ -85,7 +90,8 @@ def reload_file(spark: SparkSession, landing: DataFrame, table: str, source_file
     rows.select(*[F.col(c).cast(target_schema[c].dataType) for c in data_cols]).write.mode("errorifexists").option(
         "compression", "snappy"
     ).parquet(folder)
-    _point_partition(spark, table, "source_file", source_file, folder)
+    exists = source_file in _listed(spark, table, "source_file", [source_file])
+    _point_partition(spark, table, "source_file", source_file, folder, exists)
     spark.catalog.refreshTable(table)
 
 
@@ -129,8 +135,10 @@ def merge_newest(spark: SparkSession, updates: DataFrame, table: str) -> None:
     folder = posixpath.join(_location(spark, table), f"_merge-{uuid.uuid4().hex}")
     merged = newest_per_key(current.unionByName(incoming), "id")
     merged.hint("rebalance", "id_bucket").write.partitionBy("id_bucket").parquet(folder)
+    listed = _listed(spark, table, "id_bucket", touched)
     for bucket in touched:
-        _point_partition(spark, table, "id_bucket", bucket, posixpath.join(folder, f"id_bucket={bucket}"))
+        part = posixpath.join(folder, f"id_bucket={bucket}")
+        _point_partition(spark, table, "id_bucket", bucket, part, bucket in listed)
     spark.catalog.refreshTable(table)
 
 

@@ -14,6 +14,7 @@ import pytest
 from partwise import runs
 from partwise.operators.cleaning import clean_people, quarantine_people
 from partwise.operators.latest import newest_per_key
+from partwise.plans.people import create_current_table
 from partwise.plans.salary import compute_salary_stats
 from partwise.plans.staff import monthly_headcount
 from partwise.schemas import PEOPLE_COLUMNS, PEOPLE_RAW_SCHEMA, STAFF_SCHEMA
@@ -92,6 +93,7 @@ def test_latest_by_id_out_of_order(spark, people_table, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     table = f"{fresh_database(spark, 't_stream')}.current"
     checkpoint = os.path.join(scratch_dir, "latest-checkpoint")
+    create_current_table(spark, table, buckets=4)  # few buckets suit a small table with many batches
     # Land the newer half of the files first, so older versions arrive late.
     for part in (1, 0):
         land(people_table, landing, "source_file", part)
