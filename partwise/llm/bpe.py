@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partwise.llm.common import read_table
+from partwise.llm.common import bound_batches, read_table
 
 #: How the rank files' tokenizers cut text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -226,6 +226,7 @@ class Tokenizer:
     """BPE encoding and decoding of columns, with a rank file sent to the workers."""
 
     def __init__(self, spark: SparkSession, rank_file: str):
+        bound_batches(spark)
         with open(rank_file, "rb") as file:
             self._content = spark.sparkContext.broadcast(file.read())
 

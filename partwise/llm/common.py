@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 import partwise
 from partwise.session import checkpoint_root
 
+#: Spark's limit on the bytes of rows that go to a Python worker at once.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 #: Stands for a missing id where ids are compared: the largest of all.
 LAST_ID = 2**63 - 1
 
@@ -24,9 +26,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     package = os.path.dirname(os.path.abspath(partwise.__file__))
     spark.sparkContext.environment.setdefault("PYTHONPATH", os.path.dirname(package))
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let texts travel to Python workers in batches of a few megabytes.
+
+    Spark fills batches of up to 64 MB, and an executor holds several copies of
+    each.  A size that the session has set itself stays.
+    """
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partwise.llm.common import as_bytes, read_table
+from partwise.llm.common import as_bytes, bound_batches, read_table
 
 STATISTICS = [
     "log_bytes",
@@ -207,6 +207,7 @@ def score_quality(docs: DataFrame, rules: RuleEnsemble, *, text_col: str = "text
     An input column named ``score`` is replaced.  Empty and null texts are
     scored by the same rules.
     """
+    bound_batches(docs.sparkSession)
     scored = docs.withColumn("_statistics", statistics(F.col(text_col)))
     return scored.withColumn("score", rules.score("_statistics")).drop("_statistics")
 
