@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,41 +121,43 @@ class ItemAutomaton:
                 above = self.link[above]
 
 
-def _found(automaton, text: Column) -> Column:
-    """Number of words, merged word spans and ids of the items that match."""
+def _without(text: str, spans: list[tuple[int, int]]) -> tuple[int, str]:
+    """The number of words in the spans, and the text without them."""
+    hit = sorted({at for start, end in spans for at in range(start, end)})
+    places = [m.span() for m in WORD.finditer(text)]
+    kept, at = [], 0
+    for n, word in enumerate(hit):
+        if n == 0 or hit[n - 1] != word - 1:
+            kept.append(text[at : places[word][0]])
+        at = places[word][1]
+    return len(hit), "".join([*kept, text[at:]])
 
-    @F.arrow_udf("struct<n_words: long, spans: array<array<int>>, items: array<string>>")
-    def found(texts: pa.Array) -> pa.Array:
+
+def _cut(automata: list[Broadcast[ItemAutomaton]], text: Column) -> Column:
+    """Number of words, words cut, ids of the items that match, and the text left where any word was cut.
+
+    One function finds and cuts, so that a task needs a single Python worker.
+    """
+
+    @F.arrow_udf("struct<n_words: long, n_hit: long, items: array<string>, text: string>")
+    def cut(texts: pa.Array) -> pa.Array:
         rows = []
         for data in as_bytes(texts):
             words, spans, items = words_of(data), [], set()
-            for start, end, owners in automaton.value.matches(words):
-                items |= owners
-                while spans and start <= spans[-1][1]:
-                    start = min(start, spans.pop()[0])
-                spans.append([start, end])
-            rows.append({"n_words": len(words), "spans": spans, "items": [i for i in items if i is not None]})
-        kind = [("n_words", pa.int64()), ("spans", pa.list_(pa.list_(pa.int32()))), ("items", pa.list_(pa.string()))]
+            for automaton in automata:
+                own = []
+                for start, end, owners in automaton.value.matches(words):
+                    items |= owners
+                    while own and start <= own[-1][1]:
+                        start = min(start, own.pop()[0])
+                    own.append((start, end))
+                spans += own
+            n_hit, left = _without(data.decode(), spans) if spans else (0, None)
+            rows.append({"n_words": len(words), "n_hit": n_hit, "items": sorted(items - {None}), "text": left})
+        kind = [("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("text", pa.string())]
         return pa.array(rows, pa.struct(kind))
 
-    return found(text)
-
-
-def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Texts without the words in the spans, and the number of those words."""
-    rows = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-        hit = sorted({at for start, end in found or [] for at in range(start, end)})
-        if hit:
-            places = [m.span() for m in WORD.finditer(text)]
-            kept, at = [], 0
-            for n, word in enumerate(hit):
-                if n == 0 or hit[n - 1] != word - 1:
-                    kept.append(text[at : places[word][0]])
-                at = places[word][1]
-            text = "".join([*kept, text[at:]])
-        rows.append({"n_hit": len(hit), "text": text})
-    return pa.array(rows, pa.struct([("n_hit", pa.int64()), ("text", pa.string())]))
+    return cut(text)
 
 
 def remove_test_items(
@@ -190,22 +193,12 @@ def remove_test_items(
         held += len(words_of(blocks[-1][-1][1]))
     automata = [docs.sparkSession.sparkContext.broadcast(ItemAutomaton(b, window)) for b in blocks]
     rows = docs.select(F.col(text_col).alias("text"), other_columns(docs, text_col).alias("rest"))
-    rows = rows.withColumns({f"found{k}": _found(a, F.col("text")) for k, a in enumerate(automata)})
-    every = lambda field: F.flatten(F.array(*(F.col(f"found{k}.{field}") for k in range(len(automata)))))
-    rows = rows.select(
-        "text",
-        "rest",
-        F.col("found0.n_words").alias("n_words"),
-        every("spans").alias("spans"),
-        F.array_sort(F.array_distinct(every("items"))).alias("items"),
-    )
-    cut = F.arrow_udf(_without, "struct<n_hit: long, text: string>")(F.when(F.size("spans") > 0, F.col("text")), F.col("spans"))
-    rows = rows.withColumn("cut", cut).select(
+    rows = rows.withColumn("cut", _cut(automata, F.col("text"))).select(
         "rest",
-        "n_words",
-        F.col("cut.n_hit").alias("n_hit"),
+        "cut.n_words",
+        "cut.n_hit",
         F.when(F.col("cut.n_hit") > 0, F.col("cut.text")).otherwise(F.col("text")).alias("cleaned"),
-        "items",
+        "cut.items",
     )
     return with_text(rows, docs.columns, text_col, "cleaned", "rest", n_words="n_words", n_hit="n_hit", items="items")
 
