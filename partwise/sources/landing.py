@@ -1,6 +1,7 @@
 """Landing files: reading them, describing their schema and checking them.
 
-Schema reports come from Parquet footers (no data is scanned); file counts
+Schema reports come from the Parquet footers of all files (no data is scanned,
+and Spark's tasks read and merge the footers); file counts
 come from Spark's distributed file listing of the ``binaryFile`` source with
 the content column pruned, so nothing is read but directory metadata.
 """
@@ -10,7 +11,8 @@ from __future__ import annotations
 import posixpath
 import re
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,11 +40,29 @@ def schema_rows(schema: T.StructType) -> list[tuple[int, str, str, bool]]:
     ]
 
 
+def merged_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Schema over all files at ``path``: a column found in any of them is there."""
+    return spark.read.option("mergeSchema", "true").parquet(path).schema
+
+
+def _schema_to_check(spark: SparkSession, path: str, expected: T.StructType) -> T.StructType:
+    """The merged schema, or, where files contradict each other, that of a file unlike ``expected``."""
+    try:
+        return merged_schema(spark, path)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        for file in list_data_files(spark, path).select("path").toLocalIterator():
+            found = spark.read.option("basePath", path).parquet(file["path"]).schema
+            if any(row[3] != "ok" for row in compare_schema(found, expected)):
+                return found
+        raise
+
+
 def schema_report(spark: SparkSession, path: str) -> DataFrame:
     """One row per column of the files at ``path``: position, name, type, nullability."""
-    schema = spark.read.parquet(path).schema
     return spark.createDataFrame(
-        schema_rows(schema),
+        schema_rows(merged_schema(spark, path)),
         "position int, column_name string, data_type string, nullable boolean",
     )
 
@@ -76,7 +96,7 @@ def validate_landing_schema(
     expected: T.StructType = PEOPLE_RAW_SCHEMA,
 ) -> DataFrame:
     """Compare the schema of the files at ``path`` with ``expected``."""
-    rows = compare_schema(spark.read.parquet(path).schema, expected)
+    rows = compare_schema(_schema_to_check(spark, path, expected), expected)
     return spark.createDataFrame(
         rows, "column_name string, expected_type string, found_type string, status string"
     )
@@ -92,7 +112,7 @@ def require_schema(
     expected: T.StructType = PEOPLE_RAW_SCHEMA,
 ) -> T.StructType:
     """Stop before loading when any column is missing, extra or of another type."""
-    found = spark.read.parquet(path).schema
+    found = _schema_to_check(spark, path, expected)
     bad = [r for r in compare_schema(found, expected) if r[3] != "ok"]
     if bad:
         raise SchemaMismatch(f"landing schema differs from the expected one: {bad}")

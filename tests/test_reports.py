@@ -96,3 +96,19 @@ def test_duplicate_rows_treat_nan_zero_and_null_as_grouping_does(spark):
 
     got = sorted((r["id"], r["copies"]) for r in duplicate_rows(spark.createDataFrame(rows, schema)).collect())
     assert got == [(1, 2), (2, 2)]
+
+
+def test_one_bad_file_among_good_ones_fails_the_schema_check(spark, small_dir, scratch_dir):
+    good = spark.read.parquet(f"{small_dir}/people_raw.parquet").limit(5)
+    for name, bad, column, status in [
+        ("typed", good.withColumn("salary", F.col("salary").cast("string")), "salary", "type_mismatch"),
+        ("wider", good.withColumn("badge", F.lit("b")), "badge", "extra"),
+    ]:
+        path = f"{scratch_dir}/landing-{name}"
+        good.coalesce(1).write.parquet(path)
+        bad.coalesce(1).write.mode("append").parquet(path)
+        found = {r["column_name"]: r["status"] for r in landing.validate_landing_schema(spark, path).collect()}
+        assert {c: s for c, s in found.items() if s != "ok"} == {column: status}
+        with pytest.raises(landing.SchemaMismatch):
+            landing.require_schema(spark, path)
+    assert [r["column_name"] for r in landing.schema_report(spark, path).collect()] == [*good.columns, "badge"]
