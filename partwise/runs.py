@@ -130,6 +130,7 @@ def load_files_append(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{db}.people"
     reordered = T.StructType(list(reversed(PEOPLE_RAW_SCHEMA.fields)))
     create_table(spark, table, reordered)
+    landing.require_schema(spark, people_path(data_dir))
     for _ in range(2):
         people_plans.append_files(spark, people(spark, data_dir), table)
     return people_plans.read_people(spark, table)
@@ -137,6 +138,7 @@ def load_files_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landing file, then reload the first file by name in place."""
+    landing.require_schema(spark, people_path(data_dir))
     db = fresh_database(spark, "hr_reload")
     table = f"{db}.people_by_file"
     raw = people(spark, data_dir)
@@ -266,6 +268,7 @@ def drop_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing files flat, then re-lay them out partitioned by country."""
+    landing.require_schema(spark, people_path(data_dir))
     db = fresh_database(spark, "hr_relayout")
     out = layout.raw_to_partitioned(spark, people(spark, data_dir), f"{db}.people", f"{db}.people_by_country")
     return out.select(*[c for c in PEOPLE_COLUMNS if c != "country"], "country")

@@ -68,9 +68,13 @@ def normalise(value):
     return value
 
 
+def in_given_order(rows) -> list[tuple]:
+    return [tuple(normalise(v) for v in r) for r in rows]
+
+
 def rows_of(df) -> list[tuple]:
-    return sorted((tuple(normalise(v) for v in r) for r in df.collect()), key=repr)
+    return sorted(in_given_order(df.collect()), key=repr)
 
 
 def duck_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(normalise(v) for v in r) for r in con.sql(sql).fetchall()), key=repr)
+    return sorted(in_given_order(con.sql(sql).fetchall()), key=repr)

@@ -13,7 +13,7 @@ from partwise import runs
 from partwise.operators import cleaning, profiles, tiers
 from partwise.plans import layout, people, salary, staff
 
-from .conftest import duck, duck_rows, rows_of
+from .conftest import duck, duck_rows, in_given_order, rows_of
 
 CASES = {
     "salary_stats": (runs.salary_stats, salary.SALARY_STATS_SQL),
@@ -70,3 +70,11 @@ def folder(request, data_root):
 def test_matches_reference_sql(spark, folder, name):
     job, sql = CASES[name]
     assert rows_of(job(spark, folder)) == duck_rows(duck(folder), sql)
+
+
+@pytest.mark.parametrize(
+    "name", ["checked_publish", "country_row_shares", "monthly_headcount", "preview_stats", "top_salary_groups"]
+)
+def test_reports_come_in_their_order(spark, folder, name):
+    job, sql = CASES[name]
+    assert in_given_order(job(spark, folder).collect()) == in_given_order(duck(folder).sql(sql).fetchall())
