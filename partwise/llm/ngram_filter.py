@@ -3,8 +3,11 @@
 A log-frequency Bloom filter stores how often an n-gram occurs without storing
 the n-gram: one with a count of c is entered under each of the levels 1 to
 log2(c) + 1.  Asking for level after level until one is missing gives the count
-back to within a factor of two.  The filter has a fixed size, so it can be sent
-to every worker.
+back to within a factor of two.
+
+The filter grows with the text, so it is cut into segments by the n-grams'
+hashes.  Texts send their n-grams to the segments and get the counts back; no
+worker ever holds more than one segment.
 """
 
 from __future__ import annotations
@@ -21,15 +24,12 @@ from pyspark.sql import functions as F
 
 from partwise.llm.common import as_bytes, checkpointed, read_table, small_batches
 
-#: Size of the filter that every worker loads, and bits and probes per entry.
-FILTER_BYTES = 32 << 20
+#: Bits and probes per entry of the filter.
 BITS_PER_ENTRY, PROBES = 10, 5
 #: Bytes of text whose n-grams one filter segment gathers, about.
 SEGMENT_TEXT = 16 << 20
 #: Tokens counted at once in a task, and words whose hashes it remembers.
-TOKENS_AT_ONCE, REMEMBERED = 3_000_000, 500_000
-#: The most frequent words, whose exact counts every worker gets.
-FREQUENT_WORDS = 200_000
+TOKENS_AT_ONCE, REMEMBERED = 1_500_000, 500_000
 #: How much the word's own frequency weighs against what followed the word before.
 SMOOTHING = 20.0
 END = np.uint64(0x9E3779B97F4A7C15)
@@ -66,6 +66,47 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return _mixed(_before(tokens) * np.uint64(3) + tokens)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and which of them each value is."""
+    coded = pa.array(values).dictionary_encode()
+    hashes = coded.dictionary.to_numpy()
+    order = np.argsort(hashes)
+    place = np.empty(len(order), dtype=np.int32)
+    place[order] = np.arange(len(order))
+    return hashes[order], place[coded.indices.to_numpy()]
+
+
+def _by_segment(hashes: np.ndarray, segment_bits: int, *columns: np.ndarray, pack=np.ndarray.tobytes) -> list[pa.Array]:
+    """Cut columns that go with the hashes of ``_distinct`` into one value per segment."""
+    sizes = np.bincount((hashes >> np.uint64(64 - segment_bits)).astype(np.int64), minlength=1 << segment_bits)
+    ends = np.cumsum(sizes)[:-1]
+    return [pa.array([pack(part) for part in np.split(c, ends)], pa.binary()) for c in columns]
+
+
+def _short(pairs: np.ndarray, segment_bits: int) -> np.ndarray:
+    """The 32 bits after the segment's: within one they tell pairs apart better than the filter does."""
+    return (pairs << np.uint64(segment_bits) >> np.uint64(32)).astype("<u4")
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """32-bit values with bytes of equal weight together, so that they compress well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
+
+
+def _steps(keys: np.ndarray) -> bytes:
+    """Ordered keys as the steps between them, which are small."""
+    return _planes(np.diff(keys, prepend=keys.dtype.type(0)))
+
+
+def _from_steps(column: pa.ChunkedArray) -> np.ndarray:
+    parts = [np.cumsum(_from_planes(data), dtype=np.uint32) for data in column.to_pylist()]
+    return np.concatenate([np.empty(0, np.uint32), *parts]).astype(np.uint64)
+
+
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
@@ -84,225 +125,214 @@ def _place(probe: np.ndarray, bits: int) -> np.ndarray:
     return (probe >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """Tokens of many texts at once, the number in each text, and the texts' first column."""
+    held, sizes, firsts, n = [], [], [], 0
+    for batch in small_batches(batches):
+        tokens, starts = _tokens(batch.column(batch.num_columns - 1))
+        held.append(tokens)
+        sizes.append(np.diff([*starts, len(tokens)]))
+        firsts.append(batch.column(0))
+        n += len(tokens)
+        if n >= TOKENS_AT_ONCE:
+            yield np.concatenate(held), np.concatenate(sizes), pa.concat_arrays(firsts)
+            held, sizes, firsts, n = [], [], [], 0
+    if n:
+        yield np.concatenate(held), np.concatenate(sizes), pa.concat_arrays(firsts)
+
+
+COUNTED = "segment long, words binary, word_counts binary, pairs binary, pair_counts binary"
+
+
 def _count(segment_bits: int):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count words and pairs of words, packed by the segment they belong to."""
-        held, n = [], 0
-
-        def packed() -> Iterator[pa.RecordBatch]:
-            tokens = np.concatenate(held)
-            words, word_counts = np.unique(tokens, return_counts=True)
-            pairs, pair_counts = np.unique(_pairs(tokens), return_counts=True)
-            cuts = np.arange(1, 1 << segment_bits, dtype=np.uint64) << np.uint64(64 - segment_bits)
-            at, pair_at = np.searchsorted(words, cuts), np.searchsorted(pairs, cuts)
-            columns = [np.split(words, at), np.split(word_counts.astype("<u4"), at)]
-            # Six of eight bytes tell pairs apart as well as the filter does.
-            short = pairs.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6]
-            columns += [np.split(short, pair_at), np.split(pair_counts.astype("<u4"), pair_at)]
-            small = [[c.astype("u1") if len(c) == 0 or c.max() < 256 else c for c in columns[k]] for k in (1, 3)]
-            columns[1], columns[3] = small
-            binary = [pa.array([x.tobytes() for x in c], pa.binary()) for c in columns]
-            yield pa.record_batch([pa.array(range(1 << segment_bits), pa.int32()), *binary], names=["segment", "words", "word_counts", "pairs", "pair_counts"])
-
-        for batch in small_batches(batches):
-            tokens, _ = _tokens(batch.column(0))
-            held.append(tokens)
-            n += len(tokens)
-            if n >= TOKENS_AT_ONCE:
-                yield from packed()
-                held, n = [], 0
-        if n:
-            yield from packed()
+        for tokens, _, _ in _chunks(batches):
+            words, at = _distinct(tokens)
+            columns = _by_segment(words, segment_bits, words, np.bincount(at).astype("<u4"))
+            pairs, at = _distinct(_pairs(tokens))
+            columns += _by_segment(pairs, segment_bits, _short(pairs, segment_bits), pack=_steps)
+            columns += _by_segment(pairs, segment_bits, np.bincount(at).astype("<u4"))
+            yield pa.record_batch([pa.array(range(1 << segment_bits), pa.int64()), *columns], names=_names(COUNTED))
 
     return counted
 
 
-def _unpacked(keys: list[bytes], counts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    all_keys, all_counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for k, c in zip(keys, counts):
-        n = len(k) // width
-        wide = np.zeros((n, 8), dtype=np.uint8)
-        wide[:, :width] = np.frombuffer(k, dtype=np.uint8).reshape(n, width)
-        all_keys.append(wide.view(">u8" if width < 8 else "<u8").reshape(-1).astype(np.uint64))
-        all_counts.append(np.frombuffer(c, dtype="u1" if len(c) == n else "<u4").astype(np.int64))
-    return _add_up(np.concatenate(all_keys), np.concatenate(all_counts))
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def _unpacked(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
     return np.floor(np.log2(np.maximum(counts, 1))).astype(np.int64) + 1
 
 
-def _build(segment_bytes: int):
-    def built(table: pa.Table) -> pa.Table:
-        """Add up the counts of one segment and enter them into its part of the filter.
-
-        Rare n-grams stay out when not all fit: the segment takes the smallest
-        count from which on its entries fit, and unlisted n-grams are smoothed.
-        """
-        column = lambda name: table.column(name).to_pylist()
-        words, word_counts = _unpacked(column("words"), column("word_counts"), 8)
-        pairs, pair_counts = _unpacked(column("pairs"), column("pair_counts"), 6)
-        grams = np.concatenate([_mixed(words) >> np.uint64(16) << np.uint64(16), pairs])
-        levels = _levels(np.concatenate([word_counts, pair_counts]))
-        room, least = segment_bytes * 8 // BITS_PER_ENTRY, 1
-        while levels[levels >= least].sum() > room:
-            least += 1
-        bits = np.zeros(segment_bytes * 8, dtype=np.uint8)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            start, step = _probes(grams[levels >= max(level, least)], level)
-            for k in range(PROBES):
-                bits[_place(start + np.uint64(k) * step, len(bits))] = 1
-        return pa.table(
-            {
-                "segment": pa.array(column("segment")[:1], pa.int32()),
-                "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary()),
-                "words": pa.array([words.view(np.int64)], pa.list_(pa.int64())),
-                "counts": pa.array([word_counts], pa.list_(pa.int64())),
-            }
-        )
+SEGMENT = "segment long, bits binary, words binary, counts binary, tokens long, distinct long"
+
+
+def _build(table: pa.Table) -> pa.Table:
+    """Add up the counts of one segment and enter all of them into its part of the filter."""
+    counts = lambda column: _unpacked(table.column(column), "<u4").astype(np.int64)
+    words, word_counts = _add_up(_unpacked(table.column("words"), "<u8"), counts("word_counts"))
+    pairs, pair_counts = _add_up(_from_steps(table.column("pairs")), counts("pair_counts"))
+    grams, levels = np.concatenate([_mixed(words), pairs]), _levels(np.concatenate([word_counts, pair_counts]))
+    bits = np.zeros((int(levels.sum()) * BITS_PER_ENTRY // 64 + 1) * 64, dtype=np.uint8)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        start, step = _probes(grams[levels >= level], level)
+        for k in range(PROBES):
+            bits[_place(start + np.uint64(k) * step, len(bits))] = 1
+    packed = np.packbits(bits, bitorder="little").tobytes()
+    row = [table.column("segment")[0].as_py(), packed, words.tobytes(), word_counts.tobytes(), int(word_counts.sum()), len(words)]
+    return pa.table([[value] for value in row], names=_names(SEGMENT))
+
 
-    return built
+def _levels_in(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The last level that each n-gram has in a segment's part of the filter, 0 for none."""
+    level, left = np.zeros(len(grams), dtype=np.uint8), np.arange(len(grams))
+    for asked in range(1, 60):
+        start, step = _probes(grams[left], asked)
+        for _ in range(PROBES):
+            at = _place(start, len(bits) * 8)
+            found = np.flatnonzero(bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+            left, start, step = left[found], start[found] + step[found], step[found]
+        if not len(left):
+            break
+        level[left] = asked
+    return level
 
 
-@dataclass
+def _middle(levels: np.ndarray) -> np.ndarray:
+    """About how often n-grams with these last levels occur."""
+    return np.where(levels > 0, 1.4 * 2.0 ** (levels.astype(np.int64) - 1) - 0.4, 0.0)
+
+
+@dataclass(frozen=True)
 class NgramFilter:
-    """What scoring needs: the filter, the corpus totals and the frequent words."""
+    """A filter in segments, each with the exact counts of its words, and the corpus totals."""
 
-    bits: np.ndarray
+    segments: DataFrame
     segment_bits: int
     tokens: int
     distinct: int
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-
-    def counts(self, grams: np.ndarray, segments: np.ndarray) -> np.ndarray:
-        """About how often each n-gram occurs: the middle of the last level it has."""
-        size = len(self.bits) * 8 >> self.segment_bits
-        base, level = segments * np.uint64(size), np.zeros(len(grams), dtype=np.int64)
-        left = np.arange(len(grams))
-        for asked in range(1, 60):
-            start, step = _probes(grams[left], asked)
-            for _ in range(PROBES):
-                at = base[left] + _place(start, size)
-                found = np.flatnonzero(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
-                left, start, step = left[found], start[found] + step[found], step[found]
-            if not len(left):
-                break
-            level[left] = asked
-        return np.where(level > 0, 1.4 * 2.0 ** (level - 1) - 0.4, 0.0)
-
-    def log_probabilities(self, tokens: np.ndarray, words: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """log10 of each token's chance after the token before it.
-
-        ``words`` are the distinct tokens, an end among them, and ``at`` says
-        which of them each token is.
-        """
-        top = np.uint64(64 - self.segment_bits)
-        known = self.counts(_mixed(words) >> np.uint64(16) << np.uint64(16), words >> top)
-        own = known[at]
-        before = np.concatenate([known[words == END], own[:-1]])
-        pairs = _pairs(tokens)
-        together = self.counts(pairs >> np.uint64(16) << np.uint64(16), pairs >> top)
-        together = np.minimum(together, np.minimum(own, before))
-        alone = (own + 1) / (self.tokens + self.distinct + 1)
-        return np.log10((together + SMOOTHING * alone) / (before + SMOOTHING))
 
 
-def train_ngram_filter(
-    docs: DataFrame, *, text_col: str = "text", filter_bytes: int = FILTER_BYTES
-) -> tuple[NgramFilter, DataFrame]:
+def train_ngram_filter(docs: DataFrame, *, text_col: str = "text") -> NgramFilter:
     """Count the words and word pairs of ``docs``, and build the filter.
 
-    Returns the filter and the exact vocabulary (``word``, a hash, and
-    ``count``).  Counts cover all rows; null texts count as empty, that is one
-    end.  The model of an empty table knows nothing.
+    Every word and pair is entered, however many there are.  Counts cover all
+    rows; null texts count as empty, that is one end.  The model of an empty
+    table knows nothing.
     """
     texts = docs.select(F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     segment_bits = min(16, max(6, (size // SEGMENT_TEXT).bit_length()))
-    parts = texts.mapInArrow(_count(segment_bits), "segment int, words binary, word_counts binary, pairs binary, pair_counts binary")
-    segments = checkpointed(
-        parts.groupBy("segment").applyInArrow(
-            _build(filter_bytes >> segment_bits), "segment int, bits binary, words array<long>, counts array<long>"
+    segments = checkpointed(texts.mapInArrow(_count(segment_bits), COUNTED).groupBy("segment").applyInArrow(_build, SEGMENT))
+    tokens, distinct = segments.agg(F.sum("tokens"), F.sum("distinct")).first()
+    return NgramFilter(segments, segment_bits, tokens or 0, distinct or 0)
+
+
+#: A question to a segment, its answer, or the texts that a chunk's answers are for.
+MESSAGE = "chunk long, segment long, words binary, counts binary, pairs binary, ids array<long>, sizes array<long>"
+
+
+def _ask(segment_bits: int):
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send each chunk's distinct words and pairs to their segments, and its texts past them."""
+        schema = pa.schema(
+            [("chunk", pa.int64()), ("segment", pa.int64()), *((c, pa.binary()) for c in ("words", "counts", "pairs"))]
+            + [(c, pa.list_(pa.int64())) for c in ("ids", "sizes")]
         )
-    )
-    vocabulary = segments.select(F.explode(F.arrays_zip("words", "counts")).alias("entry")).select(
-        F.col("entry.words").alias("word"), F.col("entry.counts").alias("count")
-    )
-    tokens, distinct = vocabulary.agg(F.sum("count"), F.count("*")).first()
-    frequent = vocabulary.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toArrow()
-    words = frequent.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    bits = np.zeros(filter_bytes >> segment_bits << segment_bits, dtype=np.uint8)
-    for segment, part in segments.select("segment", "bits").toLocalIterator():  # filter_bytes in all
-        bits[segment * len(part) : (segment + 1) * len(part)] = np.frombuffer(bytes(part), dtype=np.uint8)
-    model = NgramFilter(bits, segment_bits, tokens or 0, distinct, words[order], frequent.column("count").to_numpy()[order])
-    return model, vocabulary
-
-
-SCORED = "row long, id long, n_tokens long, score double, log_counts double, n_known long, rare array<long>"
-
-
-def _score(model):
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lm, row = model.value, TaskContext.get().partitionId() << 40
-        for batch in small_batches(batches):
-            tokens, starts = _tokens(batch.column(1))
-            if not len(starts):
-                continue
-            sizes = np.diff([*starts, len(tokens)])
-            words, at = np.unique(tokens, return_inverse=True)
-            exact = np.zeros(len(words), dtype=np.int64)
-            _, mine, theirs = np.intersect1d(words, lm.frequent, assume_unique=True, return_indices=True)
-            exact[mine] = lm.frequent_counts[theirs]
-            counts = exact[at]
-            frequent = counts > 0
-            sums = lambda values: pa.array(np.add.reduceat(values, starts))
-            rare = np.concatenate([[0], np.cumsum(np.add.reduceat((~frequent).astype(np.int64), starts))])
+        first = TaskContext.get().partitionId() << 32
+        for chunk, (tokens, sizes, ids) in enumerate(_chunks(batches), first):
+            words, at = _distinct(tokens)
+            pairs, _ = _distinct(_pairs(tokens))
+            n = 1 << segment_bits
+            [asked_words] = _by_segment(words, segment_bits, words)
+            [asked_pairs] = _by_segment(pairs, segment_bits, _short(pairs, segment_bits), pack=_steps)
+            none = lambda kind: pa.nulls(n, kind)
             yield pa.record_batch(
-                [
-                    pa.array(row + np.arange(len(starts))),
-                    batch.column(0),
-                    pa.array(sizes),
-                    sums(lm.log_probabilities(tokens, words, at)),
-                    sums(np.log10(counts + 1.0)),
-                    sums(frequent.astype(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens[~frequent].view(np.int64))),
-                ],
-                names=[x.split()[0] for x in SCORED.split(", ")],
+                [pa.array([chunk] * n), pa.array(range(n)), asked_words, none(pa.binary()), asked_pairs, *[none(pa.list_(pa.int64()))] * 2],
+                schema=schema,
             )
-            row += len(starts)
+            packed = pa.compress(_planes(at), "zstd", asbytes=True)
+            texts = [chunk, -1 - chunk, packed, None, None, ids.to_pylist(), sizes.tolist()]
+            yield pa.record_batch([pa.array([v], f.type) for v, f in zip(texts, schema)], schema=schema)
+
+    return asked
+
+
+def _answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
+    """Give exact counts of words, and levels of words and pairs, to each chunk that asks."""
+    if not asked.num_rows or asked.column("segment")[0].as_py() < 0:
+        return asked
+    words, pairs = _unpacked(asked.column("words"), "<u8"), _from_steps(asked.column("pairs"))
+    counts, levels = np.zeros(len(words), dtype=np.int64), np.zeros(len(words) + len(pairs), dtype=np.uint8)
+    if segment.num_rows:
+        known, known_counts = _unpacked(segment.column("words"), "<u8"), _unpacked(segment.column("counts"), "<i8")
+        if len(known):
+            at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+            counts = np.where(known[at] == words, known_counts[at], 0)
+        levels = _levels_in(_unpacked(segment.column("bits"), "u1"), np.concatenate([_mixed(words), pairs]))
+    cut = lambda values, column, width: np.split(
+        values, np.cumsum([len(v) // width for v in asked.column(column).to_pylist()])[:-1]
+    )
+    both = zip(cut(levels[: len(words)], "words", 8), cut(levels[len(words) :], "pairs", 4))
+    answers = {
+        "counts": pa.array([c.tobytes() for c in cut(counts, "words", 8)], pa.binary()),
+        "pairs": pa.array([w.tobytes() + p.tobytes() for w, p in both], pa.binary()),
+    }
+    return pa.table({name: answers.get(name, asked.column(name)) for name in asked.column_names})
+
+
+SCORED = "id long, n_tokens long, n_known long, base_score double, score double"
+
+
+def _score(total: int):
+    def scored(table: pa.Table) -> pa.Table:
+        """Put a chunk's answers together and score its texts."""
+        texts, *answers = table.sort_by("segment").to_pylist()
+        words = np.frombuffer(b"".join(a["words"] for a in answers), dtype="<u8")
+        exact = np.frombuffer(b"".join(a["counts"] for a in answers), dtype="<i8")
+        sizes = [len(a["words"]) // 8 for a in answers]
+        known = _middle(np.frombuffer(b"".join(a["pairs"][:n] for a, n in zip(answers, sizes)), dtype="u1"))
+        found = _middle(np.frombuffer(b"".join(a["pairs"][n:] for a, n in zip(answers, sizes)), dtype="u1"))
+        n_tokens = sum(texts["sizes"])
+        at = _from_planes(pa.decompress(texts["words"], n_tokens * 4, "zstd", asbytes=True))
+        own = known[at]
+        before = np.concatenate([known[words == END], own[:-1]])
+        together = np.minimum(found[_distinct(_pairs(words[at]))[1]], np.minimum(own, before))
+        alone = (own + 1) / (total + 1)
+        starts = np.cumsum([0, *texts["sizes"][:-1]])
+        sums = lambda values: np.add.reduceat(values, starts)
+        columns = [
+            pa.array(texts["ids"], pa.int64()),
+            pa.array(texts["sizes"], pa.int64()),
+            sums((exact > 0).astype(np.int64)[at]),
+            sums((np.log10(exact + 1.0) - np.log10(total + 1.0))[at]),
+            sums(np.log10((together + SMOOTHING * alone) / (before + SMOOTHING))),
+        ]
+        return pa.table(columns, names=_names(SCORED))
 
     return scored
 
 
-def score_texts(
-    docs: DataFrame, model: NgramFilter, vocabulary: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramFilter, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score whole texts by the model, and by exact add-one word frequencies.
 
     Returns ``id_col``, ``n_tokens`` (words and one end), ``n_known`` (tokens
     of the vocabulary), ``train_tokens``, ``base_score`` and ``score`` (both
     log10 of the text's probability), one row per input row.  A null or empty
-    text is one end.  Frequent words have their exact counts on every worker;
-    the rest are looked up in the vocabulary by a join.
+    text is one end.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    scored = checkpointed(texts.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(model)), SCORED))
-    rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(vocabulary, "word")
-        .groupBy("row")
-        .agg(F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"), F.count("*").alias("rare_known"))
-    )
-    logs = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        F.col("id").alias(id_col),
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * F.lit(float(np.log10(model.tokens + model.distinct + 1)))).alias("base_score"),
-        "score",
+    asked = texts.mapInArrow(_ask(model.segment_bits), MESSAGE)
+    answered = asked.groupBy("segment").cogroup(model.segments.groupBy("segment")).applyInArrow(_answer, MESSAGE)
+    scored = answered.groupBy("chunk").applyInArrow(_score(model.tokens + model.distinct), SCORED)
+    return scored.select(
+        F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 
@@ -310,5 +340,5 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents; the model learns from six sevenths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    scores = score_texts(docs, *train_ngram_filter(docs.where(~held_out)))
+    scores = score_texts(docs, train_ngram_filter(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

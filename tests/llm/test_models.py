@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,32 +76,66 @@ def test_rules_as_columns_equal_rules_as_arrays(spark, small_dir):
 
 
 def test_word_frequencies_are_exact_and_the_filter_is_close(spark, monkeypatch):
-    monkeypatch.setattr(ngram_filter, "FREQUENT_WORDS", 5)
+    monkeypatch.setattr(ngram_filter, "TOKENS_AT_ONCE", 500)
     random.seed(7)
     words = [f"W{int(random.paretovariate(0.6)) % 900}" for _ in range(6000)]
     rows = [(k, " ".join(words[k * 20 : k * 20 + 20])) for k in range(300)] + [(900, "unseen Unseen"), (901, None)]
     docs = table(spark, rows)
-    model, vocabulary = ngram_filter.train_ngram_filter(docs.where("doc_id < 250"), filter_bytes=1 << 18)
+    model = ngram_filter.train_ngram_filter(docs.where("doc_id < 250"))
     counts = Counter(w.lower() for w in words[:5000]) | {"": 250}
     total, distinct = sum(counts.values()), len(counts)
     assert (model.tokens, model.distinct) == (total, distinct)
     texts = dict(rows)
-    for row in ngram_filter.score_texts(docs, model, vocabulary).collect():
+    follows = Counter()
+    for _, text in rows[:250]:
+        follows.update(pairwise(["", *text.lower().split(), ""]))
+    level = lambda count: 1.4 * 2 ** math.floor(math.log2(count)) - 0.4 if count else 0
+    right = 0
+    for row in ngram_filter.score_texts(docs, model).collect():
         tokens = [*(texts[row.doc_id] or "").lower().split(), ""]
         base = sum(math.log10((counts.get(t, 0) + 1) / (total + distinct + 1)) for t in tokens)
         assert math.isclose(row.base_score, base, rel_tol=1e-9)
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(t in counts for t in tokens))
+        score = 0
+        for before, token in pairwise(["", *tokens]):
+            own, first = level(counts.get(token, 0)), level(counts.get(before, 0))
+            together = min(level(follows[before, token]), own, first)
+            score += math.log10((together + 20 * (own + 1) / (total + distinct + 1)) / (first + 20))
+        right += math.isclose(row.score, score, rel_tol=1e-9)
         assert row.score < 0
+    # The filter takes a few n-grams for more frequent ones.
+    assert right > 0.7 * len(rows)
     pairs = Counter()
     for _, text in rows[:250]:
         tokens, _ = ngram_filter._tokens(pa.array([text]))
         pairs.update(ngram_filter._pairs(tokens).tolist())
     grams = np.array(list(pairs), dtype=np.uint64)
-    found = model.counts(grams >> np.uint64(16) << np.uint64(16), grams >> np.uint64(64 - model.segment_bits))
-    ratio = found / np.array(list(pairs.values()))
+    ratio = filter_counts(model, grams) / np.array(list(pairs.values()))
     assert ratio.min() >= 0.5 and np.quantile(ratio, 0.95) <= 2
 
 
+def filter_counts(model, pairs):
+    """About how often each pair of words occurs, by the segments of the filter."""
+    found, segments = np.zeros(len(pairs)), pairs >> np.uint64(64 - model.segment_bits)
+    for row in model.segments.collect():
+        own = segments == row.segment
+        keys = ngram_filter._short(pairs[own], model.segment_bits).astype(np.uint64)
+        found[own] = ngram_filter._middle(ngram_filter._levels_in(np.frombuffer(row.bits, dtype=np.uint8), keys))
+    return found
+
+
+def test_the_filter_grows_until_every_pair_is_in_it():
+    # More distinct pairs in one segment than a share of a filter of 32 MiB could hold.
+    n = 600_000
+    pairs, counts = np.arange(n, dtype="<u4") * np.uint32(7001), np.ones(n, dtype="<u4")
+    row = [0, b"", b"", ngram_filter._steps(pairs), counts.tobytes()]
+    segment = ngram_filter._build(pa.table([[v] for v in row], names=ngram_filter._names(ngram_filter.COUNTED)))
+    bits = np.frombuffer(segment.column("bits")[0].as_py(), dtype=np.uint8)
+    assert (ngram_filter._levels_in(bits, pairs.astype(np.uint64)) >= 1).all()
+    others = np.arange(n, dtype=np.uint64) * np.uint64(7001) + np.uint64(1)
+    assert (ngram_filter._levels_in(bits, others) >= 1).mean() < 0.02
+
+
 def test_neighbours_are_compared_in_order_of_ids(spark):
     random.seed(9)
     rows = [(k * 3, " ".join(random.choice(["stone", "river", "été", "cloud", "iron"]) for _ in range(random.randint(0, 40)))) for k in range(200)]

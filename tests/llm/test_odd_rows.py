@@ -44,7 +44,7 @@ OPERATORS = {
     "tokens": lambda d, _: bpe.encode_documents(d, bpe.default_rank_file()),
     "quality": lambda d, _: quality_rules.score_quality(d, quality_rules.train_quality_rules(d, labels(d))),
     "neighbours": lambda d, _: bucket_digest.compare_neighbours(d),
-    "language model": lambda d, _: ngram_filter.score_texts(d, *ngram_filter.train_ngram_filter(d, filter_bytes=1 << 16)),
+    "language model": lambda d, _: ngram_filter.score_texts(d, ngram_filter.train_ngram_filter(d)),
     "archive": archive,
     "near duplicates": lambda d, _: simhash.near_duplicates(d),
     "benchmark": lambda d, _: decontamination.remove_test_items(d, benchmark(d)),
