@@ -106,15 +106,29 @@ def record_bytes() -> Column:
     return F.concat(F.encode("header", "UTF-8"), body, F.lit(b"\r\n\r\n"))
 
 
-def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to an archive and describe the records read back from it."""
-    path = scratch_path(spark, "web-archive")
-    write_archive(read_table(spark, data_dir, "pages"), path)
-    refers_to = F.regexp_extract("header", r"\r\nWARC-Refers-To: <urn:page:(-?\d+)>", 1)
-    return read_archive(spark, path).select(
+def describe_records(records: DataFrame) -> DataFrame:
+    """Type, reference, length and SHA-1 of each record of ``read_archive``, taken from the rebuilt record.
+
+    A revisit has no body; its length and SHA-1 are those of the payload it refers to.
+    """
+    size = F.octet_length("header")
+    rebuilt = records.select("page", "payload", size.alias("size"), record_bytes().alias("record"))
+    header = F.decode(F.substring("record", F.lit(1), F.col("size")), "UTF-8")
+    body = F.substring("record", F.col("size") + 1, F.octet_length("record") - F.col("size") - 4)
+    kind = F.regexp_extract(header, r"\r\nWARC-Type: (\w+)", 1)
+    refers_to = F.regexp_extract(header, r"\r\nWARC-Refers-To: <urn:page:(-?\d+)>", 1)
+    content = F.when(kind == "revisit", F.col("payload")).otherwise(body)
+    return rebuilt.select(
         F.col("page").alias("page_id"),
-        "payload_bytes",
-        F.col("payload_sha1").alias("payload_digest"),
-        F.regexp_extract("header", r"\r\nWARC-Type: (\w+)", 1).alias("record_type"),
+        F.octet_length(content).cast("long").alias("payload_bytes"),
+        F.sha1(content).alias("payload_digest"),
+        kind.alias("record_type"),
         F.when(refers_to != "", refers_to).cast("long").alias("refers_to"),
     )
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to an archive and describe the records rebuilt from it."""
+    path = scratch_path(spark, "web-archive")
+    write_archive(read_table(spark, data_dir, "pages"), path)
+    return describe_records(read_archive(spark, path))

@@ -4,7 +4,7 @@ import hashlib
 
 import pytest
 
-from partwise.llm.web_archive import read_archive, record_bytes, write_archive
+from partwise.llm.web_archive import describe_records, read_archive, record_bytes, write_archive
 
 
 def test_records_come_back_whole_and_payloads_are_stored_once(spark, scratch_dir):
@@ -26,6 +26,18 @@ def test_records_come_back_whole_and_payloads_are_stored_once(spark, scratch_dir
     assert b"http://b.example/%20x%20%20y" in records[7].record
 
 
+def test_descriptions_come_from_rebuilt_records(spark, scratch_dir):
+    long = "<p>é</p>" * 200
+    rows = [(1, "http://a.example/é", long), (7, "u", long), (2, "u", "<p>é"), (5, None, None)]
+    write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch_dir}/archive")
+    # Nothing but the parts of a record is there to read from.
+    parts = read_archive(spark, f"{scratch_dir}/archive").select("page", "header", "payload")
+    found = {r.page_id: tuple(r)[1:] for r in describe_records(parts).collect()}
+    for page, _, html in rows:
+        data, revisit = (html or "").encode(), page == 1
+        assert found[page] == (len(data), hashlib.sha1(data).hexdigest(), "revisit" if revisit else "response", 7 if revisit else None)
+
+
 def test_changed_payloads_are_noticed(spark, scratch_dir):
     path = f"{scratch_dir}/archive"
     write_archive(spark.createDataFrame([(1, "u", "<p>")], "page_id long, url string, html string"), path)
