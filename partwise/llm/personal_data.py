@@ -102,29 +102,54 @@ def _window(classes: np.ndarray, start: int) -> np.ndarray:
 def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
     """Spans that the tagger finds in whole texts.
 
-    Every place lies in two windows.  A span cut by a window's border is left
-    to the other window; spans found are counted over all windows of a text,
-    and of overlapping ones the most often found, then the longest, stays.
+    Every place lies in two windows.  Spans found whole are counted over all
+    windows of a text, and of overlapping ones the most often found, then the
+    longest, stays.  A span that no window holds whole is joined from its
+    parts, for which windows are followed as far as it goes.
     """
     places = [(n, start) for n, text in enumerate(texts) for start in windows_of(text)]
     votes: list[Counter] = [Counter() for _ in texts]
+    parts: list[list[tuple[str, int, int, bool, bool]]] = [[] for _ in texts]
     classes = {n: classes_of(texts[n]) for n in {n for n, _ in places}}
-    for at in range(0, len(places), WINDOWS_AT_ONCE):
+    seen, at = set(places), 0
+    while at < len(places):
         part = places[at : at + WINDOWS_AT_ONCE]
+        at += len(part)
         tags = tagger.decode(np.stack([_window(classes[n], s) for n, s in part], axis=1))
         for k in np.flatnonzero(tags.any(axis=0)).tolist():
             n, offset = part[k]
             row = [*tags[:, k].tolist(), 0]
             start = None
             for i, tag in enumerate(row):
-                if start is not None and tag != row[start] + 1:
-                    cut = (start == 0 and offset > 0) or (i == WINDOW and offset + WINDOW < len(texts[n]))
-                    if not cut:
-                        votes[n][KINDS[row[start] // 2], offset + start, min(offset + i, len(texts[n]))] += 1
+                if start is not None and tag != row[start] + row[start] % 2:
+                    before, after = start == 0 and offset > 0, i == WINDOW and offset + WINDOW < len(texts[n])
+                    span = KINDS[(row[start] - 1) // 2], offset + start, min(offset + i, len(texts[n]))
+                    if before or after:
+                        parts[n].append((*span, before, after))
+                        further = {(n, offset - STRIDE)} if before else set()
+                        further |= {(n, offset + STRIDE)} if after else set()
+                        places += sorted(further - seen)
+                        seen |= further
+                    else:
+                        votes[n][span] += 1
                     start = None
-                if start is None and tag % 2:
+                if start is None and (tag % 2 or (tag and i == 0 and offset > 0)):
                     start = i
-    return [_reconciled(v) for v in votes]
+    return [_with_joined(_reconciled(v), p) for v, p in zip(votes, parts)]
+
+
+def _with_joined(whole: list[Span], parts: list[tuple[str, int, int, bool, bool]]) -> list[Span]:
+    """Add spans joined from parts of one kind that meet or overlap, where no whole span is."""
+    joined: list[tuple[str, int, int, bool, bool]] = []
+    for kind, start, end, before, after in sorted(parts):
+        last = joined[-1] if joined else None
+        if last and last[0] == kind and last[4] and before and start <= last[2]:
+            joined[-1] = (kind, last[1], max(end, last[2]), last[3], after if end >= last[2] else last[4])
+        else:
+            joined.append((kind, start, end, before, after))
+    added = Counter((kind, start, end) for kind, start, end, before, after in joined if not before and not after)
+    free = [s for s in _reconciled(added) if all(s[2] <= start or end <= s[1] for _, start, end in whole)]
+    return in_order(whole + free)
 
 
 def _reconciled(votes: Counter) -> list[Span]:

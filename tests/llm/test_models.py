@@ -58,6 +58,21 @@ def test_the_tagger_finds_held_out_spans():
     assert right > 0.85 * sum(map(len, found))
 
 
+def test_spans_longer_than_a_window_are_joined():
+    class Runs:
+        """Tags each run of the characters 1 and x as an address."""
+
+        def decode(self, classes):
+            inside = np.isin(classes, personal_data.classes_of("1x"))
+            begins = inside & ~np.vstack([inside[:1], inside[:-1]])
+            return np.where(begins, 1, np.where(inside, 2, 0))
+
+    for length in (40, 60, 96, 150, 400):
+        # Made-up text; only its first sign is a digit.
+        text = "." * 70 + "1" + "x" * (length - 1) + "." * 130
+        assert personal_data.tagged_spans(Runs(), [text]) == [[("email", 70, 70 + length)]]
+
+
 def test_rules_as_columns_equal_rules_as_arrays(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/../sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{small_dir}/../sf0.01/labels.parquet")
