@@ -17,9 +17,7 @@ from partwise.llm import (
     web_archive,
 )
 
-from .conftest import COLUMNS, ODD_TEXTS
-
-NAMES = [c.split()[0].strip("`") for c in COLUMNS.split(", ")]
+from .conftest import NAMES, ODD_TEXTS
 
 
 def benchmark(docs):
