@@ -46,6 +46,28 @@ def salary_stats(
     )
 
 
+def salary_parts(clean: DataFrame, keys: Sequence[str] = SALARY_STATS_KEYS, amount: str = "salary") -> DataFrame:
+    """What a batch of rows adds to the statistics of each group: count, exact cents and extremes."""
+    return clean.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("employee_count"),
+        sum_cents(amount).alias("cents"),
+        F.max(amount).alias("max_salary"),
+        F.min(amount).alias("min_salary"),
+    )
+
+
+def merged_parts(parts: DataFrame, keys: Sequence[str] = SALARY_STATS_KEYS) -> DataFrame:
+    """The statistics of all rows behind ``parts``, equal to :func:`salary_stats` over these rows."""
+    merged = parts.groupBy(*keys).agg(
+        F.sum("employee_count").alias("employee_count"),
+        F.sum("cents").alias("cents"),
+        F.max("max_salary").alias("max_salary"),
+        F.min("min_salary").alias("min_salary"),
+    )
+    mean = mean_half_up(F.col("cents"), F.col("employee_count")).alias("avg_salary")
+    return merged.select(*keys, "employee_count", mean, "max_salary", "min_salary")
+
+
 def count_by(df: DataFrame, *keys: str, name: str = "cnt") -> DataFrame:
     """Row count per distinct key combination; null keys form their own group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -13,11 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from partwise.operators.cleaning import clean_people
 from partwise.operators.limits import first_rows_ordered, take_rows
-from partwise.schemas import PEOPLE_RAW_SCHEMA
+from partwise.schemas import PEOPLE_RAW_SCHEMA, key_last
 from partwise.sources.tables import (
     MAX_DYNAMIC_PARTITIONS,
     create_table,
@@ -63,11 +62,6 @@ EXTRACT_COLUMNS = ("country", "email", "gender")
 EXTRACT_LIMIT = 1_000_000
 
 
-def key_last(schema: T.StructType, key: str) -> T.StructType:
-    """The schema with ``key`` moved to the end, as a partitioned table orders it."""
-    return T.StructType([f for f in schema.fields if f.name != key] + [schema[key]])
-
-
 def load_flat(spark: SparkSession, landing: DataFrame, table: str) -> None:
     """Create a flat person table with the landing schema and append the landing rows by name."""
     create_table(spark, table, PEOPLE_RAW_SCHEMA)

@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partwise.functions.text import landing_date
-from partwise.operators.aggregates import salary_stats, top_k
+from partwise.operators.aggregates import merged_parts, salary_parts, salary_stats, top_k
 from partwise.operators.cleaning import clean_people
-from partwise.schemas import SALARY_STATS_COLUMNS, SALARY_STATS_KEYS
+from partwise.schemas import SALARY_STATS_COLUMNS, SALARY_STATS_KEYS, SALARY_STATS_SCHEMA, key_last
+from partwise.session import checkpoint_root
 from partwise.sources.landing import count_data_files, read_landing
-from partwise.sources.tables import (
-    create_database,
-    insert_by_name,
-    publish,
-)
+from partwise.sources.maintenance import replace_by
+from partwise.sources.tables import create_database, create_table, overwrite_partitions, publish
 
 # Exact salary statistics over the landing view ``people_raw``, for DuckDB.
 # Rounding goes through the shortest decimal text of each double, half away
@@ -280,29 +278,48 @@ def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def incremental_refresh(
-    spark: SparkSession,
-    history: DataFrame,
-    batch: DataFrame,
-    table: str,
-) -> DataFrame:
+# What each batch of clean rows adds to the statistics, a partition for each batch.
+STATS_PARTS_SCHEMA = T.StructType(
+    [
+        T.StructField("country", T.StringType()),
+        T.StructField("gender", T.StringType()),
+        T.StructField("salary_tier", T.StringType()),
+        T.StructField("employee_count", T.LongType()),
+        T.StructField("cents", T.DecimalType(38, 0)),
+        T.StructField("max_salary", T.DoubleType()),
+        T.StructField("min_salary", T.DoubleType()),
+        T.StructField("batch", T.StringType()),
+    ]
+)
+
+
+def add_stats_batch(spark: SparkSession, raw: DataFrame, parts_table: str, batch: str) -> None:
+    """Store what one batch of raw records adds to the salary statistics.
+
+    The table is created if it is missing.  Storing a batch again replaces
+    what it added before, so a repeated run counts nothing twice.  A batch
+    without clean rows adds nothing.
+    """
+    create_table(spark, parts_table, STATS_PARTS_SCHEMA, partition_by=["batch"])
+    parts = salary_parts(clean_people(raw)).withColumn("batch", F.lit(batch))
+    checkpoint_root(spark)
+    replace_by(spark, parts_table, parts.checkpoint(), [batch])
+
+
+def incremental_refresh(spark: SparkSession, batch: DataFrame, table: str, parts_table: str, name: str) -> None:
     """Refresh a published statistics table after a new batch of raw records.
 
-    Only the country partitions the batch touches are rewritten: their
-    statistics are recomputed over history and batch together and written
-    with dynamic partition overwrite.  Other partitions keep their files.
-    Returns the touched countries.
+    The batch is aggregated once and merged with the stored sums of earlier
+    batches, whose rows are not read again.  Only the partitions of countries
+    in the batch are rewritten; the others keep their files.  Both tables are
+    created if they are missing, so the first batch is no special case.
     """
-    touched = clean_people(batch).select("country").distinct()
-    both = history.unionByName(batch)
-    refreshed = compute_salary_stats(both.join(touched, "country", "left_semi"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        insert_by_name(spark, refreshed, table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return touched
+    create_table(spark, table, key_last(SALARY_STATS_SCHEMA, "country"), partition_by=["country"])
+    add_stats_batch(spark, batch, parts_table, name)
+    parts = spark.table(parts_table)
+    touched = parts.filter(F.col("batch") == name).select("country").distinct()
+    refreshed = merged_parts(parts.join(touched, "country", "left_semi"))
+    overwrite_partitions(spark, refreshed.hint("rebalance", "country"), table)
 
 
 __all__ = [

@@ -23,7 +23,7 @@ from partwise.operators.aggregates import count_by, first_rows, row_count
 from partwise.operators.checks import summarize
 from partwise.operators.cleaning import clean_people as _clean
 from partwise.operators.tiers import count_by_tier_table
-from partwise.plans import layout, movements, people as people_plans, salary, staff as staff_plans, versions
+from partwise.plans import layout, movements, people as people_plans, salary, staff as staff_plans, upkeep, versions
 from partwise.schemas import (
     PEOPLE_COLUMNS,
     PEOPLE_RAW_SCHEMA,
@@ -32,7 +32,7 @@ from partwise.schemas import (
     STAFF_SCHEMA,
 )
 from partwise.session import fresh_database, scratch_path
-from partwise.sources import csv, landing
+from partwise.sources import csv, landing, maintenance
 from partwise.sources.landing import read_landing
 from partwise.sources.tables import create_table, describe_table as _describe, drop_partition as _drop
 from partwise.sources.tables import insert_by_name, partition_row_counts, publish
@@ -47,6 +47,8 @@ STAFF_TABLE = "employees"
 DEFAULT_YEAR, DEFAULT_MONTH = 2024, 6
 # Landing dates before this day form the first batch of the incremental refresh.
 REFRESH_SPLIT_DATE = "2026-01-01"
+# Appends that the file compaction starts from.
+LOADS = 10
 SAMPLE_FRACTION, SAMPLE_SEED = 0.1, 42
 
 
@@ -217,9 +219,10 @@ def incremental_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     history = raw.filter(early)
     batch = raw.filter(~early | F.col("source_file").isNull() | landing_date("source_file").isNull())
     db = fresh_database(spark, "hr_refresh")
-    report = salary.publish_stats_of(spark, history, db, STATS_TABLE)
-    salary.incremental_refresh(spark, history, batch, report.table)
-    return salary.read_published_stats(spark, report.table)
+    table, parts = f"{db}.{STATS_TABLE}", f"{db}.{STATS_TABLE}_parts"
+    for name, rows in (("early", history), ("late", batch)):
+        salary.incremental_refresh(spark, rows, table, parts, name)
+    return salary.read_published_stats(spark, table)
 
 
 def salary_stats_by_landing_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,6 +334,28 @@ def people_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def erase_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase everyone in the first landing file from the person table and the salary statistics."""
+    raw = people(spark, data_dir)
+    table = f"{fresh_database(spark, 'hr_erasure')}.people"
+    upkeep.load_by_country(spark, raw, table)
+    stats_table = _published(spark, data_dir, "hr_erasure_stats")
+    first = raw.agg(F.min("source_file").alias("first"))
+    listed = raw.join(F.broadcast(first), F.col("source_file") == F.col("first")).select("id").filter("id IS NOT NULL")
+    upkeep.erase_people(spark, table, stats_table, listed)
+    return spark.table(table).select(*upkeep.COUNTRY_LAST)
+
+
+def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landing files in ten appends, then merge the small files that these leave."""
+    raw = people(spark, data_dir)
+    table = f"{fresh_database(spark, 'hr_compaction')}.people"
+    load = F.pmod(F.xxhash64("source_file"), F.lit(LOADS))
+    for number in range(LOADS):
+        upkeep.load_by_country(spark, raw.filter(load == number), table)
+    return maintenance.compact_partitions(spark, table)
+
+
 def pay_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median pay of women and men per country."""
     return versions.pay_gap(people(spark, data_dir))

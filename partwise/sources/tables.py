@@ -134,6 +134,22 @@ def insert_by_name(
     aligned.write.insertInto(table, overwrite=overwrite)
 
 
+def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Replace the partitions that ``df`` has rows for; all others keep their files.
+
+    Columns are bound by name, and rows are written as they are distributed.
+    """
+    aligned = align_by_name(df, spark.table(table).schema)
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        aligned.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(mode, previous)
+    spark.catalog.refreshTable(table)
+
+
 def insert_partition(
     spark: SparkSession,
     table: str,

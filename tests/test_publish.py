@@ -36,13 +36,15 @@ def test_refresh_rewrites_only_touched_countries(spark, small_dir):
     early = landing_date("source_file") < F.lit("2026-01-01").cast("date")
     history, batch = raw.filter(early), raw.filter(~early)
     db = fresh_database(spark, "t_refresh")
-    table = salary.publish_stats_of(spark, history, db, "stats").table
-    touched = {r["country"] for r in salary.incremental_refresh(spark, history, batch, table).collect()}
+    table, parts = f"{db}.stats", f"{db}.stats_parts"
+    salary.incremental_refresh(spark, history, table, parts, "history")
+    touched = {r["country"] for r in salary.compute_salary_stats(batch).select("country").distinct().collect()}
     published = {r["country"] for r in spark.table(table).select("country").distinct().collect()}
     untouched = sorted(c for c in published - touched if c)
     assert untouched, "the fixture should leave some countries untouched"
     before = {c: folder_files(spark, table, c) for c in untouched[:5]}
-    salary.incremental_refresh(spark, history, batch, table)
+    for _ in range(2):  # a repeated run counts nothing twice
+        salary.incremental_refresh(spark, batch, table, parts, "batch")
     assert {c: folder_files(spark, table, c) for c in before} == before
     assert rows_of(salary.read_published_stats(spark, table)) == rows_of(
         salary.compute_salary_stats(raw).withColumn("country", F.when(F.col("country") != "", F.col("country")))
