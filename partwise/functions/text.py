@@ -18,9 +18,14 @@ def upper_full(c: str | Column) -> Column:
     return F.upper(_col(c))
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without Unicode white space at both ends."""
+    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+
+
 def canonical_text(c: str | Column) -> Column:
     """Trim Unicode white space at both ends, then lower-case by full Unicode rules."""
-    return F.lower(F.regexp_replace(_col(c), _EDGE_SPACE, ""))
+    return F.lower(trimmed(c))
 
 
 def landing_date(c: str | Column) -> Column:

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from partwise.operators.cleaning import clean_people
+from partwise.operators.conforming import conform_people
 from partwise.operators.limits import first_rows_ordered, take_rows
 from partwise.schemas import PEOPLE_RAW_SCHEMA, key_last
 from partwise.sources.tables import (
@@ -215,3 +216,10 @@ def country_extract(df: DataFrame, table: str) -> None:
 def publish_clean(raw: DataFrame, table: str) -> None:
     """Clean person records and publish them partitioned by country."""
     publish_partitioned(clean_people(raw), table)
+
+
+def publish_conformed(raw: DataFrame, table: str) -> int:
+    """Publish person records in standard form by country; returns how many birth dates could not be read."""
+    unread = Observation("unread")
+    publish_partitioned(conform_people(raw, unread), table)
+    return int(unread.get["birth_dates"])

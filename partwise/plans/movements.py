@@ -9,6 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from partwise.sources.tables import publish
+
+# Entries of a month's summary of employees, as a power of two.
+SKETCH_LOG_ENTRIES = 13
+
 
 def months_on_staff(snapshots: DataFrame) -> DataFrame:
     """Distinct (id, month number) of the rows with a valid year and month."""
@@ -63,3 +68,29 @@ def staff_retention(snapshots: DataFrame) -> DataFrame:
         retained.alias("retained"),
         (retained / F.col("cohort_size")).alias("share"),
     )
+
+
+def store_month_sketches(snapshots: DataFrame, table: str) -> None:
+    """Store a summary of the distinct employees of each month, 64 KB at most."""
+    sketch = F.theta_sketch_agg("id", SKETCH_LOG_ENTRIES).alias("staff")
+    publish(months_on_staff(snapshots).groupBy("m").agg(sketch), table)
+
+
+def distinct_staff_by_period(sketches: DataFrame) -> DataFrame:
+    """Estimate the distinct employees of every span of months from the stored summaries.
+
+    An employee counts once per span.  Spans with up to 8,192 employees are
+    exact; beyond that the standard error is about 1.1%.  Spans that start in
+    the same month grow by one summary at a time.
+    """
+    later = sketches.select(F.col("m").alias("last"), "staff")
+    spans = sketches.select(F.col("m").alias("first")).join(later, F.col("first") <= F.col("last"))
+    growing = Window.partitionBy("first").orderBy("last").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    together = F.theta_union_agg("staff", F.lit(SKETCH_LOG_ENTRIES)).over(growing)
+    return spans.select("first", "last", F.theta_sketch_estimate(together).cast("bigint").alias("n")).select(
+        _year(F.col("first")).alias("from_year"),
+        _month(F.col("first")).alias("from_month"),
+        _year(F.col("last")).alias("to_year"),
+        _month(F.col("last")).alias("to_month"),
+        F.col("n").alias("approx_distinct_ids"),
+    )

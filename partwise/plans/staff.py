@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partwise.operators.aggregates import count_by
+from partwise.operators.contents import content_digest
 from partwise.operators.checks import check, check_frame
 from partwise.schemas import STAFF_COLUMNS, STAFF_SCHEMA
 from partwise.sources.tables import (
@@ -150,7 +151,7 @@ def partition_round_trip(
     thresholds = (1, 1, 0, 1)
     if _partition_rows(spark, table, partition) > 0:
         return check_frame(spark, [(n, 0, t, False) for n, t in zip(names, thresholds)])
-    before = spark.table(table).count()
+    before = content_digest(spark.table(table)).first()
     first_key, first_value = next(iter(partition.items()))
     try:
         insert_partition(spark, table, partition, [row])
@@ -159,7 +160,7 @@ def partition_round_trip(
     finally:
         drop_partition(spark, table, partition, if_exists=True)
     after = _partition_rows(spark, table, partition)
-    unchanged = int(spark.table(table).count() == before)
+    unchanged = int(content_digest(spark.table(table)).first() == before)
     return check_frame(
         spark,
         [

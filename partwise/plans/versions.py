@@ -1,19 +1,20 @@
-"""What the landed versions of person records tell over time: histories, pay by
-gender from everyone's newest record, and people recorded under several ids.
+"""What the landed versions of person records tell over time: histories, payroll,
+pay by gender from everyone's newest record, and people recorded under several ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partwise.functions.amounts import round_half_up, to_amount
-from partwise.functions.text import canonical_text
+from partwise.functions.amounts import mean_half_up, round_half_up, to_amount, to_cents
+from partwise.functions.text import canonical_text, trimmed
 from partwise.operators.cleaning import valid_person
 from partwise.operators.components import connected_components
 
 TRACKED = ("country", "gender", "salary", "title")
-LINKING = ("email", "cc")
+# What links ids, and how its values are compared.
+LINKING = {"email": canonical_text, "cc": trimmed}
 
 
 def people_history(raw: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def linked_person_ids(raw: DataFrame) -> DataFrame:
     others, so a value shared by very many ids makes one link per id.
     """
     known = raw.filter(F.col("id").isNotNull())
-    values = F.array(*[F.struct(F.lit(c).alias("kind"), canonical_text(c).alias("value")) for c in LINKING])
+    values = F.array(*[F.struct(F.lit(c).alias("kind"), rule(c).alias("value")) for c, rule in LINKING.items()])
     held = known.select("id", F.explode(values).alias("held")).filter("held.value != ''").distinct()
     least = held.groupBy("held").agg(F.min("id").alias("least"))
     groups = connected_components(held.join(least, "held").select("id", "least"))
@@ -82,3 +83,59 @@ def linked_person_ids(raw: DataFrame) -> DataFrame:
     people = ids.join(groups, ids["id"] == groups["node"], "left").select("id", F.coalesce("root", "id").alias("person_id"))
     sizes = people.groupBy("person_id").agg(F.count(F.lit(1)).alias("group_size"))
     return people.join(sizes, "person_id").select("id", "person_id", "group_size")
+
+
+def _utc_month(c: str) -> Column:
+    """First day of the UTC month of a timestamp, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(c) / 86_400_000_000).cast("int"))
+    return F.trunc(day, "month").cast("date")
+
+
+def country_payroll(raw: DataFrame) -> DataFrame:
+    """People and payroll per country at each month's end, everyone with their newest record by then.
+
+    A person counts from the month of one record until that of the next, so
+    each record adds to its country in the first month and takes the same
+    away in the second.  Summing these changes up in time gives every month,
+    without a row for each person and month.  Someone whose newest record
+    lacks a country or a finite salary counts nowhere.
+    """
+    known = raw.filter(F.col("id").isNotNull()).withColumn("month", _utc_month("captured_at"))
+    newest = F.max(F.struct("captured_at", "source_file", "country", "salary")).alias("newest")
+    versions = known.groupBy("id", "month").agg(newest).select("id", "month", "newest.*")
+    until = F.lead("month").over(Window.partitionBy("id").orderBy("month"))
+    counted = versions.withColumn("until", until).filter(valid_person())
+    cents = to_cents(round_half_up(to_amount("salary"), 2))
+    change = F.explode(
+        F.array(
+            F.struct(F.col("month"), F.lit(1).alias("people"), F.col("cents")),
+            F.struct(F.col("until").alias("month"), F.lit(-1).alias("people"), (-F.col("cents")).alias("cents")),
+        )
+    )
+    changes = (
+        counted.select("country", "month", "until", cents.alias("cents"))
+        .select("country", change.alias("change"))
+        .select("country", "change.*")
+        .filter(F.col("month").isNotNull())
+        .groupBy("country", "month")
+        .agg(F.sum("people").alias("people"), F.sum("cents").alias("cents"))
+    )
+    # From here on there is at most one row for each country and month.
+    in_time = Window.partitionBy("country").orderBy("month")
+    states = changes.select(
+        "country",
+        "month",
+        F.lead("month").over(in_time).alias("next"),
+        F.sum("people").over(in_time).alias("people"),
+        F.sum("cents").over(in_time).cast("decimal(38,0)").alias("cents"),
+    ).filter("people > 0")
+    end = known.agg(F.max("month")).first()[0]
+    last = F.coalesce(F.add_months("next", -1), F.lit(end).cast("date"))
+    months = F.sequence(F.col("month"), last, F.expr("interval 1 month"))
+    return states.select(
+        F.explode(months).alias("month"),
+        "country",
+        "people",
+        (F.col("cents").cast("double") / 100).alias("payroll"),
+        mean_half_up(F.col("cents"), F.col("people")).alias("avg_salary"),
+    )

@@ -356,6 +356,18 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact_partitions(spark, table)
 
 
+def conform_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person records in one standard form, published by country."""
+    table = f"{fresh_database(spark, 'hr_conformed')}.people"
+    layout.publish_conformed(people(spark, data_dir), table)
+    return spark.table(table)
+
+
+def country_payroll_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People and payroll per country at the end of each month."""
+    return versions.country_payroll(people(spark, data_dir))
+
+
 def pay_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median pay of women and men per country."""
     return versions.pay_gap(people(spark, data_dir))
@@ -454,6 +466,13 @@ def staff_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.staff_retention(staff(spark, data_dir))
 
 
+def distinct_staff_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct employees over every span of months, from stored monthly summaries."""
+    table = f"{fresh_database(spark, 'hr_staff_sketches')}.staff_by_month"
+    movements.store_month_sketches(staff(spark, data_dir), table)
+    return movements.distinct_staff_by_period(spark.table(table))
+
+
 def list_databases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Databases of the catalog after loading the staff snapshots into one of their own."""
     return staff_plans.load_into_database(spark, staff(spark, data_dir))

@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import posixpath
 import re
+from concurrent.futures import ThreadPoolExecutor
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partwise.schemas import PEOPLE_RAW_SCHEMA
 
+# Files whose footers are read at the same time.
+FOOTERS_AT_ONCE = 16
+
 
 def read_landing(
     spark: SparkSession,
@@ -45,18 +48,20 @@ def merged_schema(spark: SparkSession, path: str) -> T.StructType:
     return spark.read.option("mergeSchema", "true").parquet(path).schema
 
 
-def _schema_to_check(spark: SparkSession, path: str, expected: T.StructType) -> T.StructType:
-    """The merged schema, or, where files contradict each other, that of a file unlike ``expected``."""
-    try:
-        return merged_schema(spark, path)
-    except (PySparkException, Py4JJavaError) as error:
-        if "CANNOT_MERGE" not in str(error):
-            raise
-        for file in list_data_files(spark, path).select("path").toLocalIterator():
-            found = spark.read.option("basePath", path).parquet(file["path"]).schema
-            if any(row[3] != "ok" for row in compare_schema(found, expected)):
-                return found
-        raise
+def file_schemas(spark: SparkSession, path: str) -> dict[str, T.StructType]:
+    """The schema of each data file at ``path``, by the file's path.
+
+    Spark reads the footers, several files at a time; no data is scanned.
+    """
+    files = [r["path"] for r in list_data_files(spark, path).select("path").collect()]
+
+    def schema(file: str) -> T.StructType:
+        alone = posixpath.basename(file) == posixpath.basename(path)
+        reader = spark.read if alone else spark.read.option("basePath", path)
+        return reader.parquet(file).schema
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return dict(zip(files, pool.map(schema, files)))
 
 
 def schema_report(spark: SparkSession, path: str) -> DataFrame:
@@ -90,33 +95,48 @@ def compare_schema(found: T.StructType, expected: T.StructType) -> list[tuple]:
     return rows
 
 
+def differing_files(schemas: dict[str, T.StructType], expected: T.StructType) -> list[tuple]:
+    """(file, column_name, expected_type, found_type, status) for every column that is not as expected."""
+    return [
+        (file, *row) for file, found in sorted(schemas.items()) for row in compare_schema(found, expected) if row[3] != "ok"
+    ]
+
+
+SCHEMA_STATUS = "column_name string, expected_type string, found_type string, status string"
+
+
+def schema_by_file(spark: SparkSession, path: str, expected: T.StructType = PEOPLE_RAW_SCHEMA) -> DataFrame:
+    """Which files at ``path`` lack an expected column, have it in another type, or have others."""
+    rows = differing_files(file_schemas(spark, path), expected)
+    return spark.createDataFrame(rows, f"file string, {SCHEMA_STATUS}")
+
+
 def validate_landing_schema(
     spark: SparkSession,
     path: str,
     expected: T.StructType = PEOPLE_RAW_SCHEMA,
 ) -> DataFrame:
-    """Compare the schema of the files at ``path`` with ``expected``."""
-    rows = compare_schema(_schema_to_check(spark, path, expected), expected)
-    return spark.createDataFrame(
-        rows, "column_name string, expected_type string, found_type string, status string"
-    )
+    """Compare the schema of every file at ``path`` with ``expected``, a row for each column.
+
+    A column is only ``ok`` if it is so in all files; otherwise the row tells
+    what is wrong in the first file where something is.
+    """
+    schemas = file_schemas(spark, path)
+    merged = {row[0]: row for row in compare_schema(expected if schemas else T.StructType(), expected)}
+    for _, *row in reversed(differing_files(schemas, expected)):
+        merged[row[0]] = tuple(row)
+    return spark.createDataFrame(list(merged.values()), SCHEMA_STATUS)
 
 
 class SchemaMismatch(ValueError):
     """Raised when landing files do not have the expected schema."""
 
 
-def require_schema(
-    spark: SparkSession,
-    path: str,
-    expected: T.StructType = PEOPLE_RAW_SCHEMA,
-) -> T.StructType:
-    """Stop before loading when any column is missing, extra or of another type."""
-    found = _schema_to_check(spark, path, expected)
-    bad = [r for r in compare_schema(found, expected) if r[3] != "ok"]
+def require_schema(spark: SparkSession, path: str, expected: T.StructType = PEOPLE_RAW_SCHEMA) -> None:
+    """Stop before loading when a column is missing, extra or of another type in any file."""
+    bad = differing_files(file_schemas(spark, path), expected)
     if bad:
-        raise SchemaMismatch(f"landing schema differs from the expected one: {bad}")
-    return found
+        raise SchemaMismatch(f"landing files differ from the expected schema: {bad[:20]}")
 
 
 def list_data_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:

@@ -102,6 +102,7 @@ def test_one_bad_file_among_good_ones_fails_the_schema_check(spark, small_dir, s
     good = spark.read.parquet(f"{small_dir}/people_raw.parquet").limit(5)
     for name, bad, column, status in [
         ("typed", good.withColumn("salary", F.col("salary").cast("string")), "salary", "type_mismatch"),
+        ("narrower", good.drop("salary"), "salary", "missing"),
         ("wider", good.withColumn("badge", F.lit("b")), "badge", "extra"),
     ]:
         path = f"{scratch_dir}/landing-{name}"
@@ -109,6 +110,9 @@ def test_one_bad_file_among_good_ones_fails_the_schema_check(spark, small_dir, s
         bad.coalesce(1).write.mode("append").parquet(path)
         found = {r["column_name"]: r["status"] for r in landing.validate_landing_schema(spark, path).collect()}
         assert {c: s for c, s in found.items() if s != "ok"} == {column: status}
+        (named,) = landing.schema_by_file(spark, path).collect()
+        assert (named["column_name"], named["status"]) == (column, status)
+        assert (column in spark.read.parquet(named["file"]).columns) == (status != "missing")
         with pytest.raises(landing.SchemaMismatch):
             landing.require_schema(spark, path)
     assert [r["column_name"] for r in landing.schema_report(spark, path).collect()] == [*good.columns, "badge"]

@@ -74,6 +74,20 @@ def test_staff_round_trip_refuses_occupied_sentinel(spark, small_dir):
     assert spark.table(table).count() == before + 1
 
 
+def test_staff_round_trip_notices_a_changed_row(spark, small_dir, monkeypatch):
+    table = f"{fresh_database(spark, 't_trip')}.employees"
+    staff_plans.load_staff(spark, spark.read.parquet(f"{small_dir}/staff_monthly.parquet"), table)
+
+    def drop_and_change(spark, table, partition, **options):
+        tables.drop_partition(spark, table, partition, **options)
+        june = spark.createDataFrame(spark.table(table).filter("year = 2024 AND month = 6").collect(), spark.table(table).schema)
+        tables.overwrite_partitions(spark, june.withColumn("city", F.lit("elsewhere")), table)
+
+    monkeypatch.setattr(staff_plans, "drop_partition", drop_and_change)
+    passed = {r["check"]: r["passed"] for r in staff_plans.partition_round_trip(spark, table).collect()}
+    assert passed == {"sentinel_rows": True, "sentinel_listed": True, "rows_after_drop": True, "table_rows_unchanged": False}
+
+
 def test_pruned_read_opens_one_partition(spark, small_dir):
     db = fresh_database(spark, "t_prune")
     table = f"{db}.employees"

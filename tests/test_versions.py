@@ -3,9 +3,13 @@ and against brute-force versions over the odd tables."""
 
 from __future__ import annotations
 
+import math
 import os
 from collections import defaultdict
-from datetime import datetime
+from datetime import date, datetime
+from decimal import ROUND_HALF_UP, Decimal
+
+import pytest
 
 from partwise import runs
 from partwise.plans import movements, people as people_plans, staff as staff_plans, versions
@@ -129,3 +133,95 @@ def test_listings_and_streamed_shares(spark, small_dir):
         assert databases["staff_dw"] and not databases["default"] and sum(databases.values()) == 1
     assert spark.catalog.currentDatabase() == before
     assert rows_of(runs.stream_country_row_shares(spark, small_dir)) == rows_of(runs.country_row_shares(spark, small_dir))
+
+
+def test_card_numbers_differ_by_case_and_emails_do_not(spark):
+    # Made-up card texts.
+    rows = [dict(id=1, cc="AB1"), dict(id=2, cc="ab1"), dict(id=3, cc=" AB1"), dict(id=4, email="Q@x"), dict(id=5, email="q@X")]
+    got = {r["id"]: r["person_id"] for r in versions.linked_person_ids(people_of(spark, *rows)).collect()}
+    assert got == {1: 1, 2: 2, 3: 1, 4: 4, 5: 4}
+
+
+def payroll_by_brute_force(rows):
+    """Go through every month and look up everyone's newest row by its end."""
+    def rank(value):
+        return (value is not None, value is not None and value != value, 0 if value is None or value != value else value)
+
+    known = [r for r in rows if r["id"] is not None]
+    if not known:
+        return []
+
+    def number(t):
+        return t.year * 12 + t.month - 1
+
+    months = range(min(number(r["captured_at"]) for r in known), max(number(r["captured_at"]) for r in known) + 1)
+    by_id = defaultdict(list)
+    for r in known:
+        by_id[r["id"]].append(r)
+    for own in by_id.values():
+        own.sort(key=lambda r: (r["captured_at"], *(rank(r[c]) for c in ("source_file", "country", "salary"))))
+    found = []
+    for m in months:
+        pay = defaultdict(list)
+        for own in by_id.values():
+            until = [r for r in own if number(r["captured_at"]) <= m]
+            last = until[-1] if until else None
+            if last and last["country"] is not None and last["salary"] is not None and math.isfinite(last["salary"]):
+                pay[last["country"]].append(Decimal(repr(last["salary"])).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        for country, amounts in pay.items():
+            mean = (sum(amounts) / len(amounts)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            found.append((date(m // 12, m % 12 + 1, 1), country, len(amounts), float(sum(amounts)), float(mean)))
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_payroll_matches_a_search_of_every_month(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    got = runs.country_payroll_by_month(spark, path).collect()
+    assert sorted(map(tuple, got)) == sorted(payroll_by_brute_force(runs.people(spark, path).collect()))
+
+
+def test_payroll_skips_no_month_and_forgets_lost_countries(spark):
+    def at(month, **values):
+        return dict(captured_at=datetime(2025, month, 9), source_file="f", **values)
+
+    rows = [at(1, id=1, country="A", salary=10.005), at(4, id=1, country=None, salary=5.0), at(6, id=1, country="B", salary=1.0)]
+    rows += [at(3, id=2, country="A", salary=-0.5), at(3, id=None, country="A", salary=9.0)]
+    got = sorted(map(tuple, versions.country_payroll(people_of(spark, *rows)).collect()))
+    assert [(m.month, *rest) for m, *rest in got] == [
+        (1, "A", 1, 10.01, 10.01),
+        (2, "A", 1, 10.01, 10.01),
+        (3, "A", 2, 9.51, 4.76),
+        (4, "A", 1, -0.5, -0.5),
+        (5, "A", 1, -0.5, -0.5),
+        (6, "A", 1, -0.5, -0.5),
+        (6, "B", 1, 1.0, 1.0),
+    ]
+    assert versions.country_payroll(people_of(spark)).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_distinct_staff_of_every_span(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    on_staff = defaultdict(set)
+    for r in runs.staff(spark, path).collect():
+        if r["year"] is not None and r["month"] in range(1, 13):
+            on_staff[r["year"], r["month"]].add(r["id"])
+    got = {tuple(r)[:4]: r["approx_distinct_ids"] for r in runs.distinct_staff_by_period(spark, path).collect()}
+    months = sorted(on_staff)
+    expected = {
+        (*first, *last): len(set().union(*(on_staff[m] for m in months[i : j + 1])))
+        for i, first in enumerate(months)
+        for j, last in enumerate(months)
+        if i <= j
+    }
+    assert got == expected
+
+
+def test_large_spans_are_close(spark):
+    ids = spark.range(60_000).selectExpr("id", "2024 AS year", "CAST(id % 12 + 1 AS INT) AS month")
+    table = f"{fresh_database(spark, 't_sketch')}.months"
+    movements.store_month_sketches(ids, table)
+    for r in movements.distinct_staff_by_period(spark.table(table)).collect():
+        exact = 5_000 * (r["to_month"] - r["from_month"] + 1)
+        assert abs(r["approx_distinct_ids"] - exact) <= 0.05 * exact
