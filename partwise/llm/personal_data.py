@@ -1,12 +1,13 @@
 """Find personal data: by patterns, and by a tagger that has learned their looks.
 
-Patterns are exact but strict: a card number with one wrong digit fails its
-check sum.  A character tagger trained on labelled spans adds what looks the
-same in its surroundings.
+Patterns are exact but strict.  A character tagger adds what people write in
+other ways: phone numbers without a plus sign, and addresses with "(at)".  It
+learns from the spans found by pattern, rewritten in these ways.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from collections.abc import Iterable
@@ -22,8 +23,10 @@ from partwise.llm.tagger import Tagger, classes_of
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
 
-#: No kind of personal data does without a digit or an @.
-SIGN = re.compile("[0-9@]")
+#: Written for an @ to keep programs from finding an address.
+AT = re.compile(r" ?[(\[]at[)\]] ?", re.IGNORECASE)
+#: No kind of personal data does without a digit or an @, written out or not.
+SIGN = re.compile(r"[0-9@]|[(\[][Aa][Tt][)\]]")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
@@ -45,7 +48,7 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
-def pattern_spans(text: str, *, check_sums: bool = True) -> list[Span]:
+def pattern_spans(text: str) -> list[Span]:
     """Spans by pattern, leftmost and not overlapping within a kind.
 
     An address starts where its run of local characters starts; going back
@@ -66,7 +69,7 @@ def pattern_spans(text: str, *, check_sums: bool = True) -> list[Span]:
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         digits = digits_of(m.group())
-        if 14 <= len(digits) <= 19 and (passes_luhn(digits) or not check_sums):
+        if 14 <= len(digits) <= 19 and passes_luhn(digits):
             found.append(("card", *m.span()))
     for m in PHONE.finditer(text):
         if 10 <= len(digits_of(m.group())) <= 15:
@@ -80,12 +83,31 @@ def in_order(spans: Iterable[Span]) -> list[Span]:
 
 def is_plausible(kind: str, text: str) -> bool:
     """Whether a tagged span can be of its kind at all."""
-    n = len(digits_of(text))
+    digits = digits_of(text)
     if kind == "email":
-        return "@" in text[1:-1]
+        name, _, host = AT.sub("@", text).partition("@")
+        return bool(name) and "." in host.strip(".") and "@" not in host
     if kind == "ip":
-        return text.count(".") == 3 and 4 <= n <= 12
-    return 13 <= n <= 19 if kind == "card" else 8 <= n <= 15
+        return text.count(".") == 3 and 4 <= len(digits) <= 12
+    return 14 <= len(digits) <= 19 and passes_luhn(digits) if kind == "card" else 10 <= len(digits) <= 15
+
+
+def rewritten(text: str, spans: list[Span], choose: random.Random) -> tuple[str, list[Span]]:
+    """The text with about half of its addresses and phone numbers written in other ways, and the new spans."""
+    parts, found, end, length = [], [], 0, 0
+    for kind, start, stop in spans:
+        if start < end:  # spans of different kinds can overlap
+            continue
+        span = text[start:stop]
+        if kind == "email" and choose.random() < 0.5:
+            span = span.replace("@", choose.choice([" (at) ", "(at)", " [at] ", "[at]"]))
+        elif kind == "phone" and choose.random() < 0.5:
+            span = choose.choice(["", "00"]) + span[1:]
+        parts += [text[end:start], span]
+        length += start - end
+        found.append((kind, length, length + len(span)))
+        length, end = length + len(span), stop
+    return "".join([*parts, text[end:]]), found
 
 
 def windows_of(text: str) -> list[int]:
@@ -177,30 +199,36 @@ def train_tagger(examples: list[tuple[str, list[Span]]], *, max_windows: int = 3
     return tagger
 
 
-def train_on_documents(docs: DataFrame, *, text_col: str = "text", max_docs: int = 1500, max_chars: int = 20_000) -> Tagger:
-    """Train on a bounded sample of the documents that hold a digit or an @.
+def train_on_documents(docs: DataFrame, *, text_col: str = "text", max_docs: int = 1500, max_chars: int = 20_000) -> Tagger | None:
+    """Train on a bounded sample of the distinct texts that can hold personal data; None if there are none.
 
-    At most ``max_docs`` texts of up to ``max_chars`` characters are used,
-    chosen by a hash.  Their spans are labelled by pattern, card numbers also
-    when the check sum fails, because it can't be seen by looking.
+    About ``max_docs`` texts are used, chosen by a hash before any leaves its
+    task.  A text longer than ``max_chars`` gives that many characters from
+    its first digit or @ on.  Spans are labelled by pattern, and some are then
+    written in other ways.
     """
-    text = F.col(text_col)
+    pattern, text = F.lit(SIGN.pattern), F.col(text_col)
+    signed = docs.where(F.rlike(text, pattern)).select(F.xxhash64(text).alias("hash"), text.alias("text"))
+    distinct = signed.agg(F.approx_count_distinct("hash")).first()[0]
+    share = min(1.0, 1.1 * max_docs / max(distinct, 1))
+    passage = F.substr("text", F.greatest(F.regexp_instr("text", pattern) - WINDOW, F.lit(1)), F.lit(max_chars))
     chosen = (
-        docs.select(text.alias("text"))
-        .where(text.rlike("[0-9@]") & (F.length(text) <= max_chars))
-        .orderBy(F.xxhash64("text"), "text")
-        .limit(max_docs)
+        signed.where(F.col("hash") <= min(int(share * 2**64) - 2**63, 2**63 - 1))
+        .groupBy("hash")
+        .agg(F.min(passage).alias("text"))
+        .collect()
     )
-    return train_tagger([(row["text"], pattern_spans(row["text"], check_sums=False)) for row in chosen.collect()])
+    choose, texts = random.Random(1), [r["text"] for r in sorted(chosen)]
+    return train_tagger([rewritten(t, pattern_spans(t), choose) for t in texts]) if texts else None
 
 
-def find_personal_data(docs: DataFrame, tagger: Tagger, *, text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, tagger: Tagger | None, *, text_col: str = "text") -> DataFrame:
     """``docs`` with ``personal``, an array of (kind, start, end, tagged).
 
     Places are counted in characters, the end exclusive.  Spans by pattern are
     always there; a tagged one is added when it overlaps none of them and is
-    plausible.  A null or empty text has none.  An input column named
-    ``personal`` is replaced.
+    plausible; without a tagger there are none.  A null or empty text has no
+    spans.  An input column named ``personal`` is replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(tagger)
 
@@ -208,7 +236,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, *, text_col: str = "text
         texts = [t or "" for t in texts.to_pylist()]
         signed = [n for n, text in enumerate(texts) if SIGN.search(text)]
         rows: list[list[dict]] = [[] for _ in texts]
-        for n, tagged in zip(signed, tagged_spans(model.value, [texts[n] for n in signed])):
+        spans = tagged_spans(model.value, [texts[n] for n in signed]) if model.value else [[] for _ in signed]
+        for n, tagged in zip(signed, spans):
             base = pattern_spans(texts[n])
             added = [
                 s

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from partwise.llm.common import checkpointed, number_within, read_table
 RECORD_BYTES = 16
 #: Size classes per doubling: a class is at most 1/1024 larger than its groups.
 CLASS_BITS = 10
+#: How far a group of copies may exceed a fair share of the bytes before it is split.
+OVERFULL = 1.05
 
 
 @dataclass
@@ -91,15 +94,29 @@ def best_fit_decreasing(classes: list[tuple[int, int]], capacity: int) -> tuple[
 
 
 def smallest_capacity(classes: list[tuple[int, int]], shards: int, steps: int = 16) -> list[tuple[int, int, int, int]]:
-    """The runs of the smallest capacity found at which ``shards`` bins suffice."""
-    if not classes:
-        return []
+    """The runs of the smallest capacity found at which ``shards`` bins suffice.
+
+    Items larger than a fair share get bins of their own first, or they would
+    set the size of all others.
+    """
+    rest, alone = dict(classes), []
     total = sum(size * count for size, count in classes)
-    low = max(-(-total // shards), max(size for size, _ in classes))
+    taken: Counter = Counter()
+    while len(alone) < shards - 1 and rest and (size := max(rest)) * (shards - len(alone)) > total:
+        alone.append((size, taken[size], taken[size] + 1, len(alone)))
+        taken[size] += 1
+        rest[size] -= 1
+        total -= size
+        if not rest[size]:
+            del rest[size]
+    if not rest:
+        return alone
+    left = shards - len(alone)
+    low = max(-(-total // left), max(rest))
     high, best = low, None
     while best is None:
-        runs, bins = best_fit_decreasing(classes, high)
-        if bins <= shards:
+        runs, bins = best_fit_decreasing(list(rest.items()), high)
+        if bins <= left:
             best = runs
         else:
             low, high = high, high + max(1, high // 64)
@@ -107,12 +124,12 @@ def smallest_capacity(classes: list[tuple[int, int]], shards: int, steps: int =
         if high - low <= max(1, high // 20_000):
             break
         middle = (low + high) // 2
-        runs, bins = best_fit_decreasing(classes, middle)
-        if bins <= shards:
+        runs, bins = best_fit_decreasing(list(rest.items()), middle)
+        if bins <= left:
             best, high = runs, middle
         else:
             low = middle
-    return best
+    return alone + [(size, first + taken[size], end + taken[size], bin + len(alone)) for size, first, end, bin in best]
 
 
 def pack_shards(docs: DataFrame, shards: int, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -120,8 +137,9 @@ def pack_shards(docs: DataFrame, shards: int, *, id_col: str = "doc_id", text_co
 
     Documents with equal texts form a group, and groups are packed whole by
     best-fit-decreasing at the smallest capacity at which the shards suffice.
-    Only a group larger than a whole shard is split, into parts of about half
-    a shard.  The packing itself works on sizes: groups are counted by size
+    A document larger than a fair share has a shard to itself.  Only a group of
+    copies that exceeds a fair share by more than ``OVERFULL`` is split, into
+    parts of about half a shard.  The packing itself works on sizes: groups are counted by size
     class on the cluster, and at most about 1,024 classes per doubling of the
     size (a few ten thousand rows for any input) are packed by the caller's
     process.  Each group then finds its shard by its number within its class.
@@ -145,7 +163,7 @@ def pack_shards(docs: DataFrame, shards: int, *, id_col: str = "doc_id", text_co
     total = sized.agg(F.sum("size")).first()[0] or 0
     limit = max(1, total // shards)
     # Fewer than `shards` groups can each exceed a whole shard.
-    oversized = groups.where(F.col("bytes") > limit).select(
+    oversized = groups.where(F.col("bytes") > limit * OVERFULL).select(
         "digest", F.ceil(F.col("bytes") * 2 / limit).cast("int").alias("parts")
     )
     parted = (

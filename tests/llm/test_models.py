@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -32,6 +33,45 @@ def test_personal_data_patterns():
     assert personal_data.passes_luhn("4111111111111111") and not personal_data.passes_luhn("4111111111111112")
 
 
+def test_patterns_match_their_definition_on_random_texts():
+    def defined(text):
+        found = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
+            found += [("ip", *m.span())] if max(map(int, m[0].split("."))) <= 255 else []
+        for kind, pattern, least, most in [("card", r"[0-9]([\x20-]?[0-9])+", 14, 19), ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 10, 15)]:
+            for m in re.finditer(pattern, text):
+                digits = [int(d) for d in m[0] if d.isdigit()]
+                doubled = [d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(reversed(digits))]
+                if least <= len(digits) <= most and (kind == "phone" or sum(doubled) % 10 == 0):
+                    found.append((kind, *m.span()))
+        return personal_data.in_order(found)
+
+    random.seed(9)
+    for _ in range(20_000):
+        text = "".join(random.choice("0123456789123456789..@@ab-+ ()%é") for _ in range(random.randint(0, 40)))
+        assert personal_data.pattern_spans(text) == defined(text)
+
+
+def test_the_tagger_finds_addresses_and_numbers_written_in_other_ways(spark):
+    random.seed(10)
+    # Made-up addresses and numbers.
+    rows = []
+    for i in range(500):
+        words = ["".join(random.choice("etaoinshr") for _ in range(5)) for _ in range(30)]
+        words[7] = f"{words[7]}.{i}@mail.example.com"
+        words[19] = f"+1 ({random.randint(200, 999)}) 555-{random.randint(1000, 9999)}"
+        rows.append((i, " ".join(words)))
+    docs = table(spark, [*rows[:400], (900, "no sign " * 10_000 + "then a@b.example")])
+    tagger, choose, wanted, found = personal_data.train_on_documents(docs), random.Random(2), 0, 0
+    for _, text in rows[400:]:
+        changed, spans = personal_data.rewritten(text, personal_data.pattern_spans(text), choose)
+        missed = set(spans) - set(personal_data.pattern_spans(changed))
+        wanted += len(missed)
+        found += len(missed & set(personal_data.tagged_spans(tagger, [changed])[0]))
+    assert wanted > 50 and found > 0.8 * wanted
+    assert personal_data.train_on_documents(table(spark, [(1, "no sign"), (2, None)])) is None
+
+
 def test_the_tagger_finds_held_out_spans():
     random.seed(6)
     word = lambda: "".join(random.choice("etaoinshr") for _ in range(random.randint(2, 8)))

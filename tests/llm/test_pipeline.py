@@ -3,7 +3,7 @@ from __future__ import annotations
 import corpus_pipeline
 import pytest
 
-
+from .conftest import NAMES
 
 @pytest.fixture
 def folder(spark, scratch_dir, odd_docs):
@@ -22,6 +22,8 @@ def test_each_stage_accepts_odd_and_no_rows(spark, folder, odd_docs, no_docs, na
     kept = stage(spark, odd_docs, folder)
     if (name, stage) != corpus_pipeline.STAGES[-1]:
         assert kept.columns == odd_docs.columns
+    names = [c for c in NAMES if c not in ("doc_id", "text", "n_chars")]
+    assert {tuple(r[c] for c in names) for r in kept.collect()} <= {tuple(odd_docs.first()[c] for c in names)}
     assert {r.doc_id for r in kept.collect()} <= {r.doc_id for r in odd_docs.collect()}
     assert stage(spark, no_docs, folder).collect() == []
 

@@ -54,3 +54,24 @@ def test_a_group_larger_than_a_shard_is_split(spark):
     for row in pack_shards(table(spark, rows), 6).collect():
         sizes[row["shard"]] += row["size"]
     assert max(sizes.values()) < 1.1 * min(sizes.values())
+
+
+def test_a_large_document_has_a_shard_to_itself_and_the_others_stay_equal(spark):
+    random.seed(3)
+    rows = [(0, "w" * 30_000), (1, "x" * 20_000)] + [(i, f"{i} " + "y" * random.randint(50, 200)) for i in range(2, 800)]
+    rows += [(900 + i, "z" * 1_000) for i in range(11)]  # copies that slightly exceed a fair share
+    sizes, shard_of = Counter(), defaultdict(set)
+    texts = dict(rows)
+    for row in pack_shards(table(spark, rows), 14).collect():
+        sizes[row["shard"]] += row["size"]
+        shard_of[texts[row["doc_id"]]].add(row["shard"])
+    assert set(sizes) == set(range(14))
+    assert sizes[shard_of["w" * 30_000].pop()] == 30_016 and sizes[shard_of["x" * 20_000].pop()] == 20_016
+    others = sorted(sizes.values())[:-2]
+    assert others[-1] < 1.15 * others[0]
+    assert len(shard_of["z" * 1_000]) == 1
+
+
+def test_all_shards_of_a_small_corpus_are_used(spark, small_dir):
+    packed = pack_shards(spark.read.parquet(f"{small_dir}/documents.parquet"), 40).collect()
+    assert {row["shard"] for row in packed} == set(range(40))
