@@ -8,18 +8,30 @@ from pyspark.sql import functions as F
 from partwise.session import checkpoint_root
 
 
+def _with_least(links: DataFrame, least: DataFrame) -> DataFrame:
+    """Put the ``least`` of each node ``a`` beside all of its links.
+
+    The nodes are matched by a hash and then compared.  As no side is grouped
+    by the hash yet, Spark shuffles both anew, and adaptive execution can
+    split a node that has very many links over several tasks.
+    """
+    keyed = least.select(F.xxhash64("a").alias("_hash"), F.col("a").alias("_node"), "least")
+    same = ~((F.col("a") < F.col("_node")) | (F.col("a") > F.col("_node")))
+    return links.withColumn("_hash", F.xxhash64("a")).join(keyed, "_hash").where(same).select("a", "b", "least")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie every larger neighbour of a node to the smallest node around it."""
     both = links.union(links.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return _with_least(both.where("b > a"), least).select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie every smaller neighbour of a node, and the node, to the smallest of them."""
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     least = down.groupBy("a").agg(F.min("b").alias("least"))
-    moved = down.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = _with_least(down, least).where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.union(least)
 
 
