@@ -23,7 +23,7 @@ from partwise.operators.aggregates import count_by, first_rows, row_count
 from partwise.operators.checks import summarize
 from partwise.operators.cleaning import clean_people as _clean
 from partwise.operators.tiers import count_by_tier_table
-from partwise.plans import layout, movements, people as people_plans, salary, staff as staff_plans, upkeep, versions
+from partwise.plans import clustering, layout, movements, people as people_plans, salary, staff as staff_plans, upkeep, versions
 from partwise.schemas import (
     PEOPLE_COLUMNS,
     PEOPLE_RAW_SCHEMA,
@@ -47,6 +47,8 @@ STAFF_TABLE = "employees"
 DEFAULT_YEAR, DEFAULT_MONTH = 2024, 6
 # Landing dates before this day form the first batch of the incremental refresh.
 REFRESH_SPLIT_DATE = "2026-01-01"
+# Input for which each cell of a clustered table gets one more file, of about half a gigabyte.
+CLUSTERED_CELL_BYTES = 48 << 30
 # Appends that the file compaction starts from.
 LOADS = 10
 SAMPLE_FRACTION, SAMPLE_SEED = 0.1, 42
@@ -368,6 +370,15 @@ def country_payroll_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.country_payroll(people(spark, data_dir))
 
 
+def range_clustered_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person records clustered by country and capture time, and the files that filters open."""
+    table = f"{fresh_database(spark, 'hr_clustered')}.people"
+    size = landing.file_listing(spark, people_path(data_dir)).agg(F.sum("size_bytes")).first()[0] or 0
+    files = max(1, round(size / CLUSTERED_CELL_BYTES))
+    clustering.publish_clustered(people(spark, data_dir), table, files_per_cell=files)
+    return clustering.files_read(spark, table)
+
+
 def pay_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median pay of women and men per country."""
     return versions.pay_gap(people(spark, data_dir))

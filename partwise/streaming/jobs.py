@@ -12,6 +12,7 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +23,7 @@ from partwise.operators.cleaning import clean_people, invalid_reason, quarantine
 from partwise.operators.profiles import row_digest
 from partwise.plans.people import create_current_table, merge_newest
 from partwise.schemas import PEOPLE_RAW_SCHEMA, SALARY_STATS_KEYS, STAFF_SCHEMA
-from partwise.streaming.sinks import read_appended, read_current, versioned_writer, write_batch
+from partwise.streaming.sinks import read_appended, read_current, versioned_writer, write_batch, write_columns
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,11 @@ class StreamPaths:
     output: str
     checkpoint: str
 
+    @property
+    def columns(self) -> str:
+        """An empty table with the columns of an appended output, there before its first row."""
+        return f"{self.output.rstrip('/')}-columns"
+
     @staticmethod
     def under(root: str) -> "StreamPaths":
         return StreamPaths(posixpath.join(root, "output"), posixpath.join(root, "checkpoint"))
@@ -70,6 +76,7 @@ def _finish(query: StreamingQuery) -> None:
 
 
 def _append_files(df: DataFrame, paths: StreamPaths, name: str) -> None:
+    write_columns(df, paths.columns)
     query = (
         df.writeStream.format("parquet")
         .option("path", paths.output)
@@ -84,6 +91,7 @@ def _append_files(df: DataFrame, paths: StreamPaths, name: str) -> None:
 
 
 def _update_batches(df: DataFrame, paths: StreamPaths, name: str) -> None:
+    write_columns(df, paths.output)
     query = (
         df.writeStream.foreachBatch(versioned_writer(paths.output))
         .option("checkpointLocation", paths.checkpoint)
@@ -104,8 +112,14 @@ def clean_stream(stream: DataFrame, paths: StreamPaths) -> None:
 
 
 def read_clean(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The clean rows committed so far (the file sink's log decides what is visible)."""
-    return spark.read.parquet(paths.output)
+    """The rows committed so far (the file sink's log decides what is visible)."""
+    empty = read_appended(spark, paths.columns)
+    try:
+        return spark.read.schema(empty.schema).parquet(paths.output)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty
 
 
 def distinct_stream(stream: DataFrame, paths: StreamPaths) -> None:
@@ -135,6 +149,8 @@ def quarantine_stream(stream: DataFrame, clean: StreamPaths, quarantine_root: st
         finally:
             tagged.unpersist()
 
+    write_columns(clean_people(stream), clean.output)
+    write_columns(quarantine_people(stream), quarantine_root)
     query = (
         stream.writeStream.foreachBatch(route)
         .option("checkpointLocation", clean.checkpoint)

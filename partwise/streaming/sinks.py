@@ -27,6 +27,12 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").option("compression", "snappy").parquet(batch_folder(root, batch_id))
 
 
+def write_columns(df: DataFrame, root: str) -> None:
+    """Write an empty batch, unless there is one, so that readers know the columns before any row arrives."""
+    empty = df.sparkSession.createDataFrame([], df.schema)
+    empty.write.mode("ignore").parquet(batch_folder(root, -1))
+
+
 def versioned_writer(root: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch to its own folder under ``root``."""
 

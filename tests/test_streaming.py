@@ -122,3 +122,13 @@ def test_registered_streams_read_tables_that_are_folders(spark, small_dir, scrat
     staff.repartition(3).write.parquet(f"{scratch_dir}/staff_monthly.parquet")
     for job in (runs.stream_file_inventory, runs.stream_monthly_headcount):
         assert rows_of(job(spark, scratch_dir)) == rows_of(job(spark, small_dir)) != []
+
+
+STREAMS = [name for name in dir(runs) if name.startswith("stream_")]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_without_input_give_empty_tables(spark, small_dir, scratch_dir, name):
+    got = getattr(runs, name)(spark, scratch_dir)
+    assert got.collect() == []
+    assert got.columns == getattr(runs, name)(spark, small_dir).columns
