@@ -319,7 +319,9 @@ def incremental_refresh(spark: SparkSession, batch: DataFrame, table: str, parts
     parts = spark.table(parts_table)
     touched = parts.filter(F.col("batch") == name).select("country").distinct()
     refreshed = merged_parts(parts.join(touched, "country", "left_semi"))
-    overwrite_partitions(spark, refreshed.hint("rebalance", "country"), table)
+    # Few rows but many folders: several tasks create them at the same time.
+    tasks = spark.sparkContext.defaultParallelism
+    overwrite_partitions(spark, refreshed.repartition(tasks, "country"), table)
 
 
 __all__ = [
