@@ -120,7 +120,7 @@ def copy_without(spark: SparkSession, table: str, listed: DataFrame) -> Survivor
 def replace_by(spark: SparkSession, table: str, rows: DataFrame, partitions: Iterable[object]) -> None:
     """Let ``rows`` be all that the given partitions hold; those without rows are dropped."""
     key = partition_key(spark, table)
-    kept = {value or None for (value,) in rows.select(key).distinct().collect()}
+    kept = {None if value == "" else value for (value,) in rows.select(key).distinct().collect()}
     if kept:
         overwrite_partitions(spark, rows.hint("rebalance", key), table)
     gone = set(partitions) - kept

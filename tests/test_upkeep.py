@@ -93,6 +93,15 @@ def test_large_partitions_keep_several_files(spark, small_dir):
     assert files_of(spark, table) == merged
 
 
+def test_rows_are_erased_from_numbered_partitions(spark):
+    table = f"{fresh_database(spark, 't_numbered')}.t"
+    spark.createDataFrame([(1, 0), (2, 0), (3, 1), (4, None), (1, None)], "id long, k int").write.partitionBy("k").saveAsTable(table)
+    left = maintenance.copy_without(spark, table, spark.createDataFrame([(1,), (3,)], "id long"))
+    assert left.erased == {0: 1, 1: 1, None: 1}
+    maintenance.replace_by(spark, table, left.rows, left.erased)
+    assert sorted(tuple(r) for r in spark.table(table).fillna(-1).collect()) == [(2, 0), (4, -1)]
+
+
 def test_digest_sees_changed_and_repeated_rows(spark):
     rows = [(1, "a", 1.5), (2, None, float("nan")), (2, None, float("nan")), (None, "", 0.0)]
 
