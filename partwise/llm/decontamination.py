@@ -181,8 +181,10 @@ def remove_test_items(
     without an id is cut but not listed.  Without items or documents nothing
     is cut.
 
-    Items are read in blocks of bounded size, one automaton each, so any
-    number of items can be used; the documents are read once.
+    Items are read in blocks of bounded size, one automaton each, and the
+    documents are read once.  The caller's process and every worker hold all
+    automata, about 1 kB for each word of the items, so keep the items to a few
+    million words.
     """
     named = items.select(F.col(item_id_col).cast("string"), F.coalesce(item_text_col, F.lit("")))
     blocks, held = [[]], 0
