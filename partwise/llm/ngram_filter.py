@@ -76,10 +76,25 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], place[coded.indices.to_numpy()]
 
 
-def _by_segment(hashes: np.ndarray, segment_bits: int, *columns: np.ndarray, pack=np.ndarray.tobytes) -> list[pa.Array]:
-    """Cut columns that go with the hashes of ``_distinct`` into one value per segment."""
-    sizes = np.bincount((hashes >> np.uint64(64 - segment_bits)).astype(np.int64), minlength=1 << segment_bits)
-    ends = np.cumsum(sizes)[:-1]
+def _segments(hashes: np.ndarray, segment_bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - segment_bits)).astype(np.int64)
+
+
+def _concerned(segment_bits: int, *hashes: np.ndarray) -> np.ndarray:
+    """The segments that any of the hashes of ``_distinct`` belong to, in order.
+
+    A chunk has no row for other segments, so however many there are, there
+    are never more rows than distinct n-grams.
+    """
+    found = [_segments(h, segment_bits) for h in hashes]
+    return np.unique(np.concatenate([f[np.flatnonzero(np.diff(f, prepend=-1))] for f in found]))
+
+
+def _by_segment(
+    hashes: np.ndarray, segment_bits: int, concerned: np.ndarray, *columns: np.ndarray, pack=np.ndarray.tobytes
+) -> list[pa.Array]:
+    """Cut columns that go with the hashes of ``_distinct`` into one value per segment concerned."""
+    ends = np.searchsorted(_segments(hashes, segment_bits), concerned[1:])
     return [pa.array([pack(part) for part in np.split(c, ends)], pa.binary()) for c in columns]
 
 
@@ -148,12 +163,13 @@ def _count(segment_bits: int):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count words and pairs of words, packed by the segment they belong to."""
         for tokens, _, _ in _chunks(batches):
-            words, at = _distinct(tokens)
-            columns = _by_segment(words, segment_bits, words, np.bincount(at).astype("<u4"))
-            pairs, at = _distinct(_pairs(tokens))
-            columns += _by_segment(pairs, segment_bits, _short(pairs, segment_bits), pack=_steps)
-            columns += _by_segment(pairs, segment_bits, np.bincount(at).astype("<u4"))
-            yield pa.record_batch([pa.array(range(1 << segment_bits), pa.int64()), *columns], names=_names(COUNTED))
+            words, word_at = _distinct(tokens)
+            pairs, pair_at = _distinct(_pairs(tokens))
+            concerned = _concerned(segment_bits, words, pairs)
+            columns = _by_segment(words, segment_bits, concerned, words, np.bincount(word_at).astype("<u4"))
+            columns += _by_segment(pairs, segment_bits, concerned, _short(pairs, segment_bits), pack=_steps)
+            columns += _by_segment(pairs, segment_bits, concerned, np.bincount(pair_at).astype("<u4"))
+            yield pa.record_batch([pa.array(concerned), *columns], names=_names(COUNTED))
 
     return counted
 
@@ -228,7 +244,7 @@ def train_ngram_filter(docs: DataFrame, *, text_col: str = "text") -> NgramFilte
     """
     texts = docs.select(F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    segment_bits = min(16, max(6, (size // SEGMENT_TEXT).bit_length()))
+    segment_bits = max(6, (size // SEGMENT_TEXT).bit_length())
     segments = checkpointed(texts.mapInArrow(_count(segment_bits), COUNTED).groupBy("segment").applyInArrow(_build, SEGMENT))
     tokens, distinct = segments.agg(F.sum("tokens"), F.sum("distinct")).first()
     return NgramFilter(segments, segment_bits, tokens or 0, distinct or 0)
@@ -249,12 +265,13 @@ def _ask(segment_bits: int):
         for chunk, (tokens, sizes, ids) in enumerate(_chunks(batches), first):
             words, at = _distinct(tokens)
             pairs, _ = _distinct(_pairs(tokens))
-            n = 1 << segment_bits
-            [asked_words] = _by_segment(words, segment_bits, words)
-            [asked_pairs] = _by_segment(pairs, segment_bits, _short(pairs, segment_bits), pack=_steps)
+            concerned = _concerned(segment_bits, words, pairs)
+            n = len(concerned)
+            [asked_words] = _by_segment(words, segment_bits, concerned, words)
+            [asked_pairs] = _by_segment(pairs, segment_bits, concerned, _short(pairs, segment_bits), pack=_steps)
             none = lambda kind: pa.nulls(n, kind)
             yield pa.record_batch(
-                [pa.array([chunk] * n), pa.array(range(n)), asked_words, none(pa.binary()), asked_pairs, *[none(pa.list_(pa.int64()))] * 2],
+                [pa.array([chunk] * n), pa.array(concerned), asked_words, none(pa.binary()), asked_pairs, *[none(pa.list_(pa.int64()))] * 2],
                 schema=schema,
             )
             packed = pa.compress(_planes(at), "zstd", asbytes=True)

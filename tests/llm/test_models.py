@@ -169,6 +169,24 @@ def test_word_frequencies_are_exact_and_the_filter_is_close(spark, monkeypatch):
     assert ratio.min() >= 0.5 and np.quantile(ratio, 0.95) <= 2
 
 
+def test_scores_do_not_depend_on_the_number_of_segments(spark, monkeypatch):
+    rows = [(k, f"common w{k % 7} w{k} end{k % 3}") for k in range(120)] + [(500, None), (501, "unseen")]
+    docs = table(spark, rows)
+    scores = {}
+    for size in (16 << 20, 2):
+        monkeypatch.setattr(ngram_filter, "SEGMENT_TEXT", size)
+        model = ngram_filter.train_ngram_filter(docs.where("doc_id < 100"))
+        scores[model.segment_bits] = {r.doc_id: r for r in ngram_filter.score_texts(docs, model).collect()}
+        # Most segments get no n-gram, and so no row.
+        assert model.segments.count() <= min(1 << model.segment_bits, 600)
+    few, many = scores[6], scores[max(scores)]
+    assert max(scores) >= 10 and few.keys() == many.keys() == {k for k, _ in rows}
+    for k, row in few.items():
+        assert (row.n_tokens, row.n_known) == (many[k].n_tokens, many[k].n_known)
+        assert math.isclose(row.base_score, many[k].base_score, rel_tol=1e-12)
+    assert sum(math.isclose(row.score, many[k].score, rel_tol=1e-9) for k, row in few.items()) > 0.8 * len(rows)
+
+
 def filter_counts(model, pairs):
     """About how often each pair of words occurs, by the segments of the filter."""
     found, segments = np.zeros(len(pairs)), pairs >> np.uint64(64 - model.segment_bits)
