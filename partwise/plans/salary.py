@@ -22,6 +22,7 @@ from partwise.schemas import SALARY_STATS_COLUMNS, SALARY_STATS_KEYS, SALARY_STA
 from partwise.session import checkpoint_root
 from partwise.sources.landing import count_data_files, read_landing
 from partwise.sources.maintenance import replace_by
+from partwise.sources.releases import publish_version
 from partwise.sources.tables import create_database, create_table, overwrite_partitions, publish
 
 # Exact salary statistics over the landing view ``people_raw``, for DuckDB.
@@ -173,6 +174,12 @@ def publish_stats_of(
     )
 
 
+def publish_stats_version(spark: SparkSession, raw: DataFrame, name: str) -> int:
+    """Publish the salary statistics as a new version of ``name``, keeping those before; returns its number."""
+    tasks = spark.sparkContext.defaultParallelism
+    return publish_version(spark, compute_salary_stats(raw), name, partition_by=["country"], tasks=tasks)
+
+
 def publish_salary_stats(
     spark: SparkSession,
     input_path: str,

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partwise.functions.amounts import mean_half_up, round_half_up, to_amount, to_cents
+from partwise.functions.amounts import is_finite, mean_half_up, round_half_up, to_amount, to_cents
 from partwise.functions.text import canonical_text, trimmed
 from partwise.operators.cleaning import valid_person
 from partwise.operators.components import connected_components
@@ -85,6 +85,38 @@ def linked_person_ids(raw: DataFrame) -> DataFrame:
     return people.join(sizes, "person_id").select("id", "person_id", "group_size")
 
 
+# The fields of a master record, each chosen on its own.
+MASTER_TEXTS = ("first_name", "last_name", "email", "gender", "birthdate", "country", "title")
+MASTER_FIELDS = (*MASTER_TEXTS, "salary")
+
+
+def master_records(raw: DataFrame) -> DataFrame:
+    """One record per real person: the newest known value of every field over all their ids.
+
+    Empty texts and salaries that aren't finite numbers are not known.  Of
+    values captured at the same time the greatest counts, by source file and
+    then by value.  Rows are reduced to one per id before ids are brought
+    together, so a person with very many records is never gathered in one task.
+    """
+    known = raw.filter(F.col("id").isNotNull())
+    is_known = {c: trimmed(c) != "" for c in MASTER_TEXTS} | {"salary": is_finite(to_amount("salary"))}
+    newest = [
+        F.max(F.when(is_known[c], F.struct("captured_at", "source_file", F.col(c).alias("value")))).alias(c)
+        for c in MASTER_FIELDS
+    ]
+    times = [F.min("captured_at").alias("first_captured_at"), F.max("captured_at").alias("last_captured_at")]
+    by_id = known.groupBy("id").agg(*newest, *times)
+    people = by_id.join(linked_person_ids(raw).select("id", "person_id"), "id")
+    merged = people.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("ids"),
+        *[F.max(c).alias(c) for c in MASTER_FIELDS],
+        F.min("first_captured_at").alias("first_captured_at"),
+        F.max("last_captured_at").alias("last_captured_at"),
+    )
+    fields = [F.col(f"{c}.value").alias(c) for c in MASTER_FIELDS]
+    return merged.select("person_id", "ids", *fields, "first_captured_at", "last_captured_at")
+
+
 def _utc_month(c: str) -> Column:
     """First day of the UTC month of a timestamp, whatever the session's time zone."""
     day = F.date_from_unix_date(F.floor(F.unix_micros(c) / 86_400_000_000).cast("int"))

@@ -23,7 +23,7 @@ from partwise.operators.aggregates import count_by, first_rows, row_count
 from partwise.operators.checks import summarize
 from partwise.operators.cleaning import clean_people as _clean
 from partwise.operators.tiers import count_by_tier_table
-from partwise.plans import clustering, layout, movements, people as people_plans, salary, staff as staff_plans, upkeep, versions
+from partwise.plans import clustering, layout, movements, people as people_plans, release, salary, staff as staff_plans, upkeep, versions
 from partwise.schemas import (
     PEOPLE_COLUMNS,
     PEOPLE_RAW_SCHEMA,
@@ -32,7 +32,7 @@ from partwise.schemas import (
     STAFF_SCHEMA,
 )
 from partwise.session import fresh_database, scratch_path
-from partwise.sources import csv, landing, maintenance
+from partwise.sources import csv, landing, maintenance, releases
 from partwise.sources.landing import read_landing
 from partwise.sources.tables import create_table, describe_table as _describe, drop_partition as _drop
 from partwise.sources.tables import insert_by_name, partition_row_counts, publish
@@ -227,6 +227,17 @@ def incremental_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary.read_published_stats(spark, table)
 
 
+def rollback_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish statistics of early landing files, then of all, and undo the second publish."""
+    raw = people(spark, data_dir)
+    name = f"{fresh_database(spark, 'hr_versions')}.{STATS_TABLE}"
+    early = raw.filter(landing_date("source_file") < F.lit(REFRESH_SPLIT_DATE).cast("date"))
+    for rows in (early, raw):
+        salary.publish_stats_version(spark, rows, name)
+    releases.restore_version(spark, name)
+    return salary.read_published_stats(spark, name)
+
+
 def salary_stats_by_landing_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary statistics of clean rows per landing month."""
     return salary.stats_by_landing_month(people(spark, data_dir))
@@ -389,6 +400,20 @@ def linked_person_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.linked_person_ids(people(spark, data_dir))
 
 
+def golden_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master record per real person, published as a table."""
+    table = f"{fresh_database(spark, 'hr_master')}.people"
+    publish(versions.master_records(people(spark, data_dir)), table)
+    return spark.table(table)
+
+
+def anonymous_people_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person data in which every combination of details is shared by several people."""
+    table = f"{fresh_database(spark, 'hr_release')}.people"
+    release.release_people(people(spark, data_dir), table)
+    return spark.table(table)
+
+
 # --- profiles ---------------------------------------------------------------------------
 
 

@@ -1,4 +1,4 @@
-"""Rewriting partitions of a table in place: fewer files, or without some rows.
+"""Rewriting partitions of a table in place: fewer files, without some rows, or as another table has them.
 
 Replaced files are removed by the overwrite itself.  Before that, the new rows
 are written to the shared scratch folder, so that they are not lost if the
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partwise.operators.contents import same_contents
+from partwise.operators.contents import content_digest, same_contents
 from partwise.session import scratch_path
 from partwise.sources.tables import drop_partition, list_partitions, overwrite_partitions, partition_columns
 
@@ -128,3 +128,51 @@ def replace_by(spark: SparkSession, table: str, rows: DataFrame, partitions: Ite
         gone &= {value for (value,) in list_partitions(spark, table).collect()}
     for value in gone:
         drop_partition(spark, table, {key: value})
+
+
+def compare_partitions(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
+    """Compare two tables partition by partition, over the contents of all columns.
+
+    ``status`` is ``same`` if both hold the same rows equally often,
+    ``missing`` or ``extra`` if only the source or only the copy has the
+    partition, else ``changed``.  Each table is read once, and only one small
+    row for each partition and task is shuffled.
+    """
+    mine = content_digest(source, key).select(F.col(key), F.col("row_count").alias("source_rows"), F.col("digest").alias("_mine"))
+    theirs = content_digest(copy.select(*source.columns), key).select(
+        F.col(key).alias("_key"), F.col("row_count").alias("copy_rows"), F.col("digest").alias("_theirs")
+    )
+    status = (
+        F.when(F.col("copy_rows").isNull(), "missing")
+        .when(F.col("source_rows").isNull(), "extra")
+        .when((F.col("source_rows") == F.col("copy_rows")) & (F.col("_mine") == F.col("_theirs")), "same")
+        .otherwise("changed")
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("source_rows", "copy_rows")]
+    both = mine.join(theirs, F.col(key).eqNullSafe(F.col("_key")), "full")
+    return both.select(F.coalesce(key, "_key").alias(key), *counts, status.alias("status"))
+
+
+def sync_copy(spark: SparkSession, source: str, copy: str) -> DataFrame:
+    """Bring a copy of a partitioned table back in line with its source.
+
+    Only partitions that differ are rewritten, or dropped if the source lacks
+    them; the others keep their files.  What was rewritten is compared again,
+    and a difference raises ``TableChanged``.  Returns the comparison from
+    before, one row for each partition.
+    """
+    key = partition_key(spark, source)
+    compared = compare_partitions(spark.table(source), spark.table(copy), key)
+    found = compared.collect()
+    differing = [r[key] for r in found if r["status"] in ("missing", "changed")]
+    if differing:
+        overwrite_partitions(spark, spark.table(source).where(in_partitions(key, differing)).hint("rebalance", key), copy)
+    extra = [r[key] for r in found if r["status"] == "extra"]
+    for value in extra:
+        drop_partition(spark, copy, {key: value})
+    if differing or extra:
+        rewritten = in_partitions(key, differing + extra)
+        again = compare_partitions(spark.table(source).where(rewritten), spark.table(copy).where(rewritten), key)
+        if not again.where("status != 'same'").isEmpty():
+            raise TableChanged(f"{source} or {copy} changed while the copy was mended")
+    return spark.createDataFrame(found, compared.schema)

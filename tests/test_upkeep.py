@@ -113,3 +113,28 @@ def test_digest_sees_changed_and_repeated_rows(spark):
     assert not same_contents(frame(rows), frame([rows[0], rows[0], rows[1], rows[3]]))
     assert content_digest(frame([])).first()["row_count"] == 0
     assert content_digest(frame(rows), "id").count() == 3
+
+
+def test_a_copy_is_mended_where_it_differs(spark):
+    db = fresh_database(spark, "t_copies")
+    rows = [(k, f"v{k}", "ABCD"[k % 4]) for k in range(40)] + [(90, None, None)]
+    damaged = [r for r in rows if r[2] != "A"] + [rows[2], (91, "x", "E")]
+    damaged[0] = (damaged[0][0], "other", damaged[0][2])
+    for name, some in (("t", rows), ("copy", damaged)):
+        spark.createDataFrame(some, "id long, v string, k string").write.partitionBy("k").saveAsTable(f"{db}.{name}")
+    before = files_of(spark, f"{db}.copy")
+    found = {r["k"]: tuple(r)[1:] for r in maintenance.sync_copy(spark, f"{db}.t", f"{db}.copy").collect()}
+    assert found == {
+        "A": (10, 0, "missing"),
+        "B": (10, 10, "changed"),
+        "C": (10, 11, "changed"),
+        "D": (10, 10, "same"),
+        "E": (0, 1, "extra"),
+        None: (1, 1, "same"),
+    }
+    assert same_contents(spark.table(f"{db}.t"), spark.table(f"{db}.copy"))
+    after = files_of(spark, f"{db}.copy")
+    same = {p for p in before if "k=D" in p or "k=__HIVE" in p}
+    assert same and all(after.get(p) == before[p] for p in same)
+    assert {r["status"] for r in maintenance.sync_copy(spark, f"{db}.t", f"{db}.copy").collect()} == {"same"}
+    assert files_of(spark, f"{db}.copy") == after

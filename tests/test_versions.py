@@ -225,3 +225,23 @@ def test_large_spans_are_close(spark):
     for r in movements.distinct_staff_by_period(spark.table(table)).collect():
         exact = 5_000 * (r["to_month"] - r["from_month"] + 1)
         assert abs(r["approx_distinct_ids"] - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_master_records_match_a_search_through_all_rows(spark, data_root, name):
+    raw = runs.people(spark, os.path.join(data_root, name))
+    person = {r["id"]: r["person_id"] for r in versions.linked_person_ids(raw).collect()}
+    rows = defaultdict(list)
+    for r in raw.filter("id IS NOT NULL").collect():
+        rows[person[r["id"]]].append(r)
+    known = lambda v: math.isfinite(v) if isinstance(v, float) else v is not None and v.strip() != ""
+    expected = []
+    for root, own in rows.items():
+        fields = [
+            max(((r["captured_at"], r["source_file"], r[c]) for r in own if known(r[c])), default=(None,))[-1]
+            for c in versions.MASTER_FIELDS
+        ]
+        times = [r["captured_at"] for r in own]
+        expected.append((root, len({r["id"] for r in own}), *fields, min(times), max(times)))
+    got = [tuple(r) for r in versions.master_records(raw).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
