@@ -104,12 +104,13 @@ def _short(pairs: np.ndarray, segment_bits: int) -> np.ndarray:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """32-bit values with bytes of equal weight together, so that they compress well."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """32-bit values, compressed with bytes of equal weight together."""
+    return pa.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
 def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
+    plain = pa.CompressedInputStream(pa.BufferReader(data), "zstd").read()
+    return np.ascontiguousarray(np.frombuffer(plain, dtype=np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
 
 
 def _steps(keys: np.ndarray) -> bytes:
@@ -117,9 +118,10 @@ def _steps(keys: np.ndarray) -> bytes:
     return _planes(np.diff(keys, prepend=keys.dtype.type(0)))
 
 
-def _from_steps(column: pa.ChunkedArray) -> np.ndarray:
+def _from_steps(column: pa.ChunkedArray) -> tuple[np.ndarray, list[int]]:
+    """The keys of all values of a column, and how many each value holds."""
     parts = [np.cumsum(_from_planes(data), dtype=np.uint32) for data in column.to_pylist()]
-    return np.concatenate([np.empty(0, np.uint32), *parts]).astype(np.uint64)
+    return np.concatenate([np.empty(0, np.uint32), *parts]).astype(np.uint64), [len(p) for p in parts]
 
 
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,7 +195,7 @@ def _build(table: pa.Table) -> pa.Table:
     """Add up the counts of one segment and enter all of them into its part of the filter."""
     counts = lambda column: _unpacked(table.column(column), "<u4").astype(np.int64)
     words, word_counts = _add_up(_unpacked(table.column("words"), "<u8"), counts("word_counts"))
-    pairs, pair_counts = _add_up(_from_steps(table.column("pairs")), counts("pair_counts"))
+    pairs, pair_counts = _add_up(_from_steps(table.column("pairs"))[0], counts("pair_counts"))
     grams, levels = np.concatenate([_mixed(words), pairs]), _levels(np.concatenate([word_counts, pair_counts]))
     bits = np.zeros((int(levels.sum()) * BITS_PER_ENTRY // 64 + 1) * 64, dtype=np.uint8)
     for level in range(1, int(levels.max(initial=0)) + 1):
@@ -274,8 +276,11 @@ def _ask(segment_bits: int):
                 [pa.array([chunk] * n), pa.array(concerned), asked_words, none(pa.binary()), asked_pairs, *[none(pa.list_(pa.int64()))] * 2],
                 schema=schema,
             )
-            packed = pa.compress(_planes(at), "zstd", asbytes=True)
-            texts = [chunk, -1 - chunk, packed, None, None, ids.to_pylist(), sizes.tolist()]
+            # Frequent words get small numbers, which take less space.
+            by_frequency = np.argsort(-np.bincount(at))
+            number = np.empty_like(by_frequency)
+            number[by_frequency] = np.arange(len(number))
+            texts = [chunk, -1 - chunk, _planes(number[at]), None, _planes(by_frequency), ids.to_pylist(), sizes.tolist()]
             yield pa.record_batch([pa.array([v], f.type) for v, f in zip(texts, schema)], schema=schema)
 
     return asked
@@ -285,7 +290,8 @@ def _answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
     """Give exact counts of words, and levels of words and pairs, to each chunk that asks."""
     if not asked.num_rows or asked.column("segment")[0].as_py() < 0:
         return asked
-    words, pairs = _unpacked(asked.column("words"), "<u8"), _from_steps(asked.column("pairs"))
+    words, word_sizes = _unpacked(asked.column("words"), "<u8"), [len(v) // 8 for v in asked.column("words").to_pylist()]
+    pairs, pair_sizes = _from_steps(asked.column("pairs"))
     counts, levels = np.zeros(len(words), dtype=np.int64), np.zeros(len(words) + len(pairs), dtype=np.uint8)
     if segment.num_rows:
         known, known_counts = _unpacked(segment.column("words"), "<u8"), _unpacked(segment.column("counts"), "<i8")
@@ -293,12 +299,10 @@ def _answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
             at = np.minimum(np.searchsorted(known, words), len(known) - 1)
             counts = np.where(known[at] == words, known_counts[at], 0)
         levels = _levels_in(_unpacked(segment.column("bits"), "u1"), np.concatenate([_mixed(words), pairs]))
-    cut = lambda values, column, width: np.split(
-        values, np.cumsum([len(v) // width for v in asked.column(column).to_pylist()])[:-1]
-    )
-    both = zip(cut(levels[: len(words)], "words", 8), cut(levels[len(words) :], "pairs", 4))
+    cut = lambda values, sizes: np.split(values, np.cumsum(sizes)[:-1])
+    both = zip(cut(levels[: len(words)], word_sizes), cut(levels[len(words) :], pair_sizes))
     answers = {
-        "counts": pa.array([c.tobytes() for c in cut(counts, "words", 8)], pa.binary()),
+        "counts": pa.array([c.tobytes() for c in cut(counts, word_sizes)], pa.binary()),
         "pairs": pa.array([w.tobytes() + p.tobytes() for w, p in both], pa.binary()),
     }
     return pa.table({name: answers.get(name, asked.column(name)) for name in asked.column_names})
@@ -316,8 +320,7 @@ def _score(total: int):
         sizes = [len(a["words"]) // 8 for a in answers]
         known = _middle(np.frombuffer(b"".join(a["pairs"][:n] for a, n in zip(answers, sizes)), dtype="u1"))
         found = _middle(np.frombuffer(b"".join(a["pairs"][n:] for a, n in zip(answers, sizes)), dtype="u1"))
-        n_tokens = sum(texts["sizes"])
-        at = _from_planes(pa.decompress(texts["words"], n_tokens * 4, "zstd", asbytes=True))
+        at = _from_planes(texts["pairs"])[_from_planes(texts["words"])]
         own = known[at]
         before = np.concatenate([known[words == END], own[:-1]])
         together = np.minimum(found[_distinct(_pairs(words[at]))[1]], np.minimum(own, before))
