@@ -7,6 +7,7 @@ overwrite stops half-way; running the job again then completes it.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -58,6 +59,34 @@ class TableChanged(RuntimeError):
     """Rows of a table changed while it was being rewritten."""
 
 
+def deal_files(
+    partitions: Iterable[tuple[object, int, int]], file_bytes: int, parallelism: int
+) -> tuple[list[tuple[object, int, int]], int]:
+    """Choose the tasks that write the files of each partition, given as value, files and bytes.
+
+    Each file of a partition with several gets a task of its own.  The other
+    partitions share tasks: the largest come first, each going to the task with
+    the least to write.  The number of tasks grows with the bytes, so that none
+    writes much more than one full file, however large the table is.  Returns
+    value, files and first task of each partition, and the number of tasks.
+    """
+    partitions = list(partitions)
+    dealt, tasks = [], 0
+    for value, files, _ in partitions:
+        if files > 1:
+            dealt.append((value, files, tasks))
+            tasks += files
+    # Creating a file takes time too, about as much as writing a 32nd of a full one.
+    single = sorted(((size + file_bytes // 32, value) for value, files, size in partitions if files == 1), key=lambda s: -s[0])
+    shared = min(len(single), max(parallelism, -(-2 * sum(cost for cost, _ in single) // file_bytes)))
+    loads = [(0, tasks + number) for number in range(shared)]
+    for cost, value in single:
+        load, task = loads[0]
+        heapq.heapreplace(loads, (load + cost, task))
+        dealt.append((value, 1, task))
+    return dealt, tasks + shared
+
+
 def compact_partitions(spark: SparkSession, table: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Merge the files of partitions that have more than their size needs.
 
@@ -70,23 +99,24 @@ def compact_partitions(spark: SparkSession, table: str, file_bytes: int = FILE_B
     key = partition_key(spark, table)
     # One row for each partition, kept from before the rewrite.
     before = [tuple(r) for r in files_per_partition(spark, table).select(key, "files", "bytes").collect()]
-    wanted = [(value, max(1, -(-size // file_bytes))) for value, files, size in before]
-    small = [(value, new) for (value, new), (_, files, _) in zip(wanted, before) if new < files]
+    wanted = [(value, max(1, -(-size // file_bytes)), size) for value, _, size in before]
+    small = [w for w, (_, files, _) in zip(wanted, before) if w[1] < files]
     kind = spark.table(table).schema[key].dataType.simpleString()
     if small:
-        rows = spark.table(table).where(in_partitions(key, [value for value, _ in small]))
+        rows = spark.table(table).where(in_partitions(key, [value for value, _, _ in small]))
         path = scratch_path(spark, "compaction")
         rows.write.parquet(path)
         copy = spark.read.schema(rows.schema).parquet(path)
         if not same_contents(rows, copy):
             raise TableChanged(f"{table} changed during its compaction; nothing was replaced")
+        dealt, tasks = deal_files(small, file_bytes, spark.sparkContext.defaultParallelism)
+        plan = F.broadcast(spark.createDataFrame(dealt, f"_key {kind}, _files int, _first int"))
         # Rows of a large partition are dealt to as many tasks as it gets files.
-        plan = F.broadcast(spark.createDataFrame(small, f"_key {kind}, _files bigint"))
-        dealt = copy.join(plan, F.col(key).eqNullSafe(F.col("_key"))).withColumn(
-            "_file", F.when(F.col("_files") > 1, F.pmod(F.xxhash64(*rows.columns), F.col("_files"))).otherwise(0)
+        file = F.when(F.col("_files") > 1, F.pmod(F.xxhash64(*rows.columns), F.col("_files"))).otherwise(0)
+        placed = copy.join(plan, F.col(key).eqNullSafe(F.col("_key"))).select(
+            *rows.columns, (F.col("_first") + file).cast("int").alias("_task")
         )
-        tasks = max(sum(new for _, new in small if new > 1), spark.sparkContext.defaultParallelism)
-        overwrite_partitions(spark, dealt.repartition(tasks, key, "_file").select(*rows.columns), table)
+        overwrite_partitions(spark, placed.repartitionById(tasks, "_task").drop("_task"), table)
     after = files_per_partition(spark, table).select(key, "row_count", F.col("files").alias("files_after"))
     counted = spark.createDataFrame([r[:2] for r in before], f"_key {kind}, files_before bigint")
     return after.join(counted, F.col(key).eqNullSafe(F.col("_key"))).select(key, "row_count", "files_before", "files_after")

@@ -93,6 +93,21 @@ def test_large_partitions_keep_several_files(spark, small_dir):
     assert files_of(spark, table) == merged
 
 
+def test_no_task_merges_much_more_than_one_file(spark):
+    table = f"{fresh_database(spark, 't_many')}.t"
+    rows = spark.range(6_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("v"), (F.col("id") % 60).alias("k"))
+    for part in ("id % 120 < 60", "id % 120 >= 60"):
+        rows.where(part).repartition(1).write.partitionBy("k").saveAsTable(table, mode="append")
+    report = maintenance.compact_partitions(spark, table, file_bytes=24_000).collect()
+    assert {tuple(r)[1:] for r in report} == {(100, 2, 1)} and len(report) == 60
+    assert same_contents(spark.table(table), rows)
+    written = Counter()
+    for path in files_of(spark, table):
+        # A data file's name begins with the number of the task that wrote it.
+        written[os.path.basename(path).split("-")[1]] += os.path.getsize(path)
+    assert max(written.values()) <= 24_000
+
+
 def test_rows_are_erased_from_numbered_partitions(spark):
     table = f"{fresh_database(spark, 't_numbered')}.t"
     spark.createDataFrame([(1, 0), (2, 0), (3, 1), (4, None), (1, None)], "id long, k int").write.partitionBy("k").saveAsTable(table)
